@@ -4,10 +4,10 @@ Every expression here is independent of the session time zone: times are
 `timestamp_ntz`, built from parsed fields with `try_make_timestamp_ntz` and
 moved by explicit day-time intervals, never through a zone-aware cast.
 
-The two text parsers are DataFrame transforms that add their result in a
-few projections (text, then fields, then value). Catalyst keeps those
-projections apart because merging them would repeat the regular
-expressions, so each one runs once per row and the generated code stays small.
+The two text parsers are DataFrame transforms: one projection extracts the
+fields (a single regular-expression rewrite and a split) and a one-element
+generator computes the value from them, so each parse runs once per row
+however often later filters and projections use the result.
 """
 
 from __future__ import annotations
@@ -51,11 +51,6 @@ def _int(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def _first_number(*texts: Column) -> Column:
-    """The first non-empty group, as an integer."""
-    return F.coalesce(*[_int(F.when(t != "", t)) for t in texts])
-
-
 def _timestamp(year: Column, month: Column, day: Column, hour: Column, minute: Column,
                seconds: Column) -> Column:
     """A wall clock from fields, NULL for impossible dates or times (second 60 included)."""
@@ -63,6 +58,33 @@ def _timestamp(year: Column, month: Column, day: Column, hour: Column, minute: C
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
 
 
+def _parts(text: Column, pattern: str, replacement: str) -> Column:
+    """Fields of text matching one of the alternatives of `pattern`, as an array.
+
+    One regexp_replace rewrites the text as the fields of whichever
+    alternative matched, joined by '|' (groups of the other alternatives
+    are empty), and a split turns that into an array. NULL when the text
+    does not match. Keeping the parse to one expression per row means that
+    when Catalyst pushes a filter on the result down and inlines it, the
+    expression grows linearly, not multiplicatively.
+    """
+    return F.when(text.rlike(pattern), F.split(F.regexp_replace(text, pattern, replacement), r"\|", -1))
+
+
+def _with_value(df: DataFrame, parts_name: str, parts: Column, out: str, value: Column) -> DataFrame:
+    """Add `out` computed from a fields column, then drop the fields.
+
+    The value is produced by a one-element explode, which Catalyst treats
+    as a generator: a later filter on `out` cannot be pushed below it, so
+    the parse is never copied into filter predicates and runs once per row.
+    """
+    return (
+        df.withColumn(parts_name, parts)
+        .select("*", F.explode(F.array(value)).alias(out))
+        .drop(parts_name)
+    )
+
+
 def with_local_time_text(df: DataFrame, text: str, zone: str, out: str,
                          as_of_year: int = config.AS_OF_YEAR) -> DataFrame:
     """Add `out`: a confirmed-archive local time as 'yyyy-MM-ddTHH:mm:ss±HH:MM' text.
@@ -73,21 +95,15 @@ def with_local_time_text(df: DataFrame, text: str, zone: str, out: str,
     century. The clock is never shifted: the offset of the zone label is
     appended as text. Unparseable text gives NULL.
     """
-    t, g, f = f"{_TMP}_text", f"{_TMP}_groups", f"{_TMP}_fields"
-    groups = F.array(*[F.regexp_extract(F.col(t), _LOCAL_TIME, i) for i in range(1, 13)])
-    month_name = F.upper(F.col(g)[1])
-    fields = F.struct(
-        _first_number(F.col(g)[0], F.col(g)[7]).alias("day"),
-        F.coalesce(F.try_element_at(_month_numbers(), month_name), _first_number(F.col(g)[6])).alias("month"),
-        F.coalesce(_first_number(F.col(g)[2]) + 2000, _first_number(F.col(g)[8])).alias("year"),
-        _first_number(F.col(g)[3], F.col(g)[9]).alias("hour"),
-        _first_number(F.col(g)[4], F.col(g)[10]).alias("minute"),
-        _first_number(F.col(g)[5], F.col(g)[11]).alias("second"),
-    )
-    parsed_year = F.col(f"{f}.year")
+    p = f"{_TMP}_parts"
+    # day | month name | yy | month number | yyyy | hour | minute | second
+    parts = _parts(strip(text), _LOCAL_TIME, "$1$8|$2|$3|$7|$9|$4$10|$5$11|$6$12")
+    field = [F.col(p)[i] for i in range(8)]
+    day = _int(field[0])
+    month = F.coalesce(F.try_element_at(_month_numbers(), F.upper(field[1])), _int(field[3]))
+    parsed_year = F.coalesce(_int(field[2]) + 2000, _int(field[4]))
+    hour, minute, second = _int(field[5]), _int(field[6]), _int(field[7])
     year = F.when(parsed_year > as_of_year, parsed_year - 100).otherwise(parsed_year)
-    month, day = F.col(f"{f}.month"), F.col(f"{f}.day")
-    hour, minute, second = F.col(f"{f}.hour"), F.col(f"{f}.minute"), F.col(f"{f}.second")
     zero = F.lit(0)
     valid = (
         (parsed_year >= 1)
@@ -95,13 +111,7 @@ def with_local_time_text(df: DataFrame, text: str, zone: str, out: str,
         & _timestamp(year, month, day, hour, minute, second).isNotNull()
     )
     clock = F.format_string("%04d-%02d-%02dT%02d:%02d:%02d", year, month, day, hour, minute, second)
-    return (
-        df.withColumn(t, strip(text))
-        .withColumn(g, F.when(F.col(t).rlike(_LOCAL_TIME), groups))
-        .withColumn(f, fields)
-        .withColumn(out, F.when(valid, F.concat(clock, utc_offset(zone))))
-        .drop(t, g, f)
-    )
+    return _with_value(df, p, parts, out, F.when(valid, F.concat(clock, utc_offset(zone))))
 
 
 def with_utc_instant(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -113,36 +123,26 @@ def with_utc_instant(df: DataFrame, text: str, out: str) -> DataFrame:
     'yyyy/MM/dd HH:mm:ss'. A time with an offset is converted to UTC; one
     without is taken as UTC. Anything else gives NULL.
     """
-    t, g = f"{_TMP}_text", f"{_TMP}_groups"
-    zulu = F.regexp_replace(strip(text), "Z", "+00:00")
-    normalized = F.when(F.col(t).endswith("+00"), F.concat(F.col(t), F.lit(":00"))).otherwise(F.col(t))
-    groups = F.array(*[F.regexp_extract(F.col(t), _REPORT_TIME, i) for i in range(1, 22)])
-
-    def grp(i: int) -> Column:
-        return F.col(g)[i - 1]
-
-    year = _first_number(grp(1), grp(11), grp(16))
-    month = _first_number(grp(2), grp(12), grp(17))
-    day = _first_number(grp(3), grp(13), grp(18))
-    hour = F.coalesce(_first_number(grp(4), grp(14), grp(19)), F.lit(0))
-    minute = F.coalesce(_first_number(grp(5), grp(15), grp(20)), F.lit(0))
-    second = F.coalesce(_first_number(grp(6), grp(21)), F.lit(0))
+    p = f"{_TMP}_parts"
+    normalized = F.regexp_replace(F.regexp_replace(strip(text), "Z", "+00:00"), r"\+00\z", "+00:00")
+    # year | month | day | hour | minute | second | fraction | sign | offset hours | offset minutes
+    parts = _parts(normalized, _REPORT_TIME, "$1$11$16|$2$12$17|$3$13$18|$4$14$19|$5$15$20|$6$21|$7|$8|$9|$10")
+    field = [F.col(p)[i] for i in range(10)]
+
+    def number(c: Column) -> Column:
+        return F.coalesce(_int(c), F.lit(0))
+
+    year, month, day = _int(field[0]), _int(field[1]), _int(field[2])
+    hour, minute, second = number(field[3]), number(field[4]), number(field[5])
     seconds = F.concat(
-        second.cast("string"), F.lit("."), F.rpad(F.substring(grp(7), 1, 6), 6, "0"),
+        second.cast("string"), F.lit("."), F.rpad(F.substring(field[6], 1, 6), 6, "0"),
     ).cast("decimal(8,6)")
-    sign = F.when(grp(8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_hours = F.coalesce(_first_number(grp(9)), F.lit(0))
-    offset_minutes = F.coalesce(_first_number(grp(10)), F.lit(0))
+    sign = F.when(field[7] == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_hours, offset_minutes = number(field[8]), number(field[9])
     shift = F.make_dt_interval(F.lit(0), F.lit(0), sign * (offset_hours * 60 + offset_minutes), F.lit(0))
     local = _timestamp(year, month, day, hour, minute, seconds)
     value = F.when((offset_hours <= 23) & (offset_minutes <= 59), local - shift)
-    return (
-        df.withColumn(t, zulu)
-        .withColumn(t, normalized)
-        .withColumn(g, F.when(F.col(t).rlike(_REPORT_TIME), groups))
-        .withColumn(out, F.when(F.col(g).isNotNull(), value))
-        .drop(t, g)
-    )
+    return _with_value(df, p, parts, out, value)
 
 
 def split_event_time(text: Column | str) -> tuple[Column, Column, Column]:
@@ -151,13 +151,13 @@ def split_event_time(text: Column | str) -> tuple[Column, Column, Column]:
     The UTC instant is the wall clock minus the offset as written, even an
     offset beyond any real zone. NULL text gives three NULLs.
     """
-    t = col_of(text)
-    suffix = r"([+-])(\d{2}):(\d{2})\z"
-    offset = F.when(t.rlike(suffix), F.regexp_extract(t, r"([+-]\d{2}:\d{2})\z", 1))
-    local = F.when(t.rlike(suffix), F.regexp_replace(t, suffix, "").try_cast("timestamp_ntz"))
-    sign = F.when(F.regexp_extract(t, suffix, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = sign * (_int(F.regexp_extract(t, suffix, 2)) * 60 + _int(F.regexp_extract(t, suffix, 3)))
-    return local, local - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0)), offset
+    pattern = r"\A(.*)(([+-])(\d{2}):(\d{2}))\z"
+    # clock | offset | sign | hours | minutes
+    parts = _parts(col_of(text), pattern, "$1|$2|$3|$4|$5")
+    local = parts[0].try_cast("timestamp_ntz")
+    sign = F.when(parts[2] == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = sign * (_int(parts[3]) * 60 + _int(parts[4]))
+    return local, local - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0)), parts[1]
 
 
 def format_event_time(clock: Column | str, offset: Column | str) -> Column:
