@@ -74,7 +74,7 @@ def _parse_start(start: str) -> datetime:
         raise ValueError(f"unreadable start {start!r}") from error
 
 
-def _utc_literal(value: str) -> Column:
+def utc_literal(value: str) -> Column:
     moment = _parse_start(value)
     if moment.tzinfo is not None:
         moment = (moment - moment.utcoffset()).replace(tzinfo=None)
@@ -100,8 +100,8 @@ def incremental_report_extract(scoped_lines: DataFrame, raw_confirmed: DataFrame
         mark = confirmed_high_water_mark(raw_confirmed)
         begin = F.coalesce(mark + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1)), fallback)
     else:
-        begin = _utc_literal(start)
-    finish = _utc_literal(end)
+        begin = utc_literal(start)
+    finish = utc_literal(end)
     slice_micros = slice_days * 86_400_000_000
     t = F.col("valid_utc")
     return (
