@@ -131,7 +131,8 @@ def year_coverage_job(spark: SparkSession, tables_dir: str, first_year: int = 19
 def load_raw_confirmed_job(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
     """Write the raw confirmed table and return its rows."""
     folder = new_run_folder(spark, "raw_confirmed")
-    write_raw_confirmed(P.raw_confirmed(spark, tables_dir, provenance=True), f"{folder}/raw_confirmed", mode)
+    write_raw_confirmed(P.raw_confirmed(spark, tables_dir, provenance=True, materialize=False),
+                        f"{folder}/raw_confirmed", mode)
     return spark.read.parquet(f"{folder}/raw_confirmed").select(*RAW_CONFIRMED_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from eventmarts.sources.preliminary import (
     incremental_report_extract,
     load_raw_preliminary,
 )
-from eventmarts.storage import read_table
+from eventmarts.storage import checkpointed, read_table
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,15 @@ def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_confirmed(spark: SparkSession, tables_dir: str, params: BuildParameters = DEFAULTS,
-                  provenance: bool = False) -> DataFrame:
-    return load_raw_confirmed(details(spark, tables_dir), params.as_of_year, provenance=provenance)
+                  provenance: bool = False, materialize: bool = True) -> DataFrame:
+    """The raw confirmed rows, checkpointed by default.
+
+    The fact reads them three times (rows, extraction high-water mark and
+    admission cutoff); checkpointing parses the archive once and leaves a
+    compact in-scope table for the three readers.
+    """
+    rows = load_raw_confirmed(details(spark, tables_dir), params.as_of_year, provenance=provenance)
+    return checkpointed(rows) if materialize else rows
 
 
 def extracted_reports(spark: SparkSession, tables_dir: str, confirmed: DataFrame,
