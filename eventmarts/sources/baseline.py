@@ -101,9 +101,18 @@ def build_confirmed_baseline(details: DataFrame, folder: str, first_year: int =
 
 
 def read_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored baseline rows (feed columns and data_year), empty text kept as written."""
+    """The stored baseline rows (feed columns and data_year), empty text kept as written.
+
+    The writer leaves a NULL field unquoted and writes empty text as a quoted
+    "". Reading with a NULL marker that never occurs keeps the two apart:
+    an unquoted empty field is NULL and a quoted one is empty text. Records
+    end in '\n' as Spark writes them, so a '\r\n' inside a quoted value is
+    kept rather than normalised.
+    """
     return (
-        spark.read.options(**CSV_OPTIONS).option("emptyValue", "").csv(f"{folder}/data")
+        spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
+        .option("lineSep", "\n")
+        .csv(f"{folder}/data")
         .select(*[F.col(c).cast("string") for c in config.FEED_COLUMNS], F.col("data_year").cast("int"))
     )
 

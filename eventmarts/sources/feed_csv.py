@@ -61,6 +61,7 @@ def write_feed_csv(df: DataFrame, folder: str, columns: tuple[str, ...] = config
         out = out.repartition(partition)
     writer = out.write.mode("error").options(
         header="true", escape='"', quote='"', escapeQuotes="true", compression=compression,
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
     )
     if partition:
         writer = writer.partitionBy(partition)
