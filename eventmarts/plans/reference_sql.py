@@ -555,3 +555,163 @@ SELECT state, county, count(*) AS row_count FROM c GROUP BY ALL HAVING count(*)
 
 MONTH_RANGE_VIOLATIONS_SQL = f"""WITH s AS ({COHORT_MONTHLY_SEASONALITY_SQL})
 SELECT region, month_number FROM s WHERE month_number NOT BETWEEN 1 AND 12"""
+
+# Build artifacts: manifests, catalogs and run results parsed with DuckDB's JSON functions.
+_ARTIFACT_CTES = """
+manifest AS (
+  SELECT run_id, json_extract_string(body, '$.metadata.project_name') AS project,
+    json_extract_string(body, '$.metadata.dbt_version') AS dbt_version,
+    json_transform(body, '{"nodes": "MAP(VARCHAR, JSON)", "sources": "MAP(VARCHAR, JSON)",
+                           "exposures": "MAP(VARCHAR, JSON)"}') AS j
+  FROM build_manifests
+),
+all_nodes AS (
+  SELECT run_id, project, e.key AS unique_id, e.value AS node, 'source' AS kind
+  FROM (SELECT run_id, project, unnest(map_entries(j.sources)) AS e FROM manifest)
+  UNION ALL
+  SELECT run_id, project, e.key, e.value, json_extract_string(e.value, '$.resource_type')
+  FROM (SELECT run_id, project, unnest(map_entries(j.nodes)) AS e FROM manifest)
+  UNION ALL
+  SELECT run_id, project, e.key, e.value, 'exposure'
+  FROM (SELECT run_id, project, unnest(map_entries(j.exposures)) AS e FROM manifest)
+),
+inventory AS (
+  SELECT *, CASE WHEN kind = 'model'
+    THEN coalesce(nullif(split_part(coalesce(json_extract_string(node, '$.path'), ''), '/', 1), ''), 'model')
+    ELSE kind END AS layer
+  FROM all_nodes
+  WHERE json_extract_string(node, '$.package_name') = project AND kind IN ('source', 'model', 'seed', 'exposure')
+),
+listed AS (
+  SELECT run_id, unnest(r.results) AS x, generate_subscripts(r.results, 1) AS pos
+  FROM (SELECT run_id, json_transform(body, '{"results": [{"unique_id": "VARCHAR", "status": "VARCHAR"}]}') AS r
+        FROM build_results)
+),
+statuses AS (
+  SELECT run_id, x.unique_id AS unique_id, arg_max(x.status, pos) AS status FROM listed
+  WHERE x.unique_id IS NOT NULL GROUP BY ALL
+),
+catalog AS (
+  SELECT run_id, json_transform(body, '{"nodes": "MAP(VARCHAR, JSON)", "sources": "MAP(VARCHAR, JSON)"}') AS c
+  FROM build_catalogs
+),
+entries AS (
+  SELECT run_id, unique_id, arg_min(entry, rank) AS entry FROM (
+    SELECT run_id, 0 AS rank, e.key AS unique_id, e.value AS entry
+    FROM (SELECT run_id, unnest(map_entries(c.nodes)) AS e FROM catalog)
+    UNION ALL
+    SELECT run_id, 1, e.key, e.value FROM (SELECT run_id, unnest(map_entries(c.sources)) AS e FROM catalog)
+  ) GROUP BY ALL
+),
+catalog_columns AS (
+  SELECT i.run_id, i.unique_id, i.kind, i.layer, i.node, e.key AS column_key, e.value AS column_entry
+  FROM inventory i JOIN entries n USING (run_id, unique_id),
+       LATERAL (SELECT unnest(map_entries(json_transform(json_extract(n.entry, '$.columns'),
+                                                          '"MAP(VARCHAR, JSON)"'))) AS e)
+),
+columns AS (
+  SELECT run_id, unique_id, json_extract_string(column_entry, '$.name') AS column_name,
+    CAST(row_number() OVER (PARTITION BY run_id, unique_id
+         ORDER BY coalesce(TRY_CAST(json_extract(column_entry, '$.index') AS INTEGER), 0), column_key) AS INTEGER)
+      AS position,
+    json_extract_string(column_entry, '$.type') AS data_type,
+    coalesce(json_extract_string(map_extract_value(
+      json_transform(json_extract(node, '$.columns'), '"MAP(VARCHAR, JSON)"'),
+      json_extract_string(column_entry, '$.name')), '$.description'), '') AS description,
+    kind, layer
+  FROM catalog_columns
+),
+edges AS (
+  SELECT i.run_id, u.upstream_id, i.unique_id AS downstream_id
+  FROM inventory i, LATERAL (SELECT unnest(CAST(json_extract(i.node, '$.depends_on.nodes') AS VARCHAR[]))
+                             AS upstream_id) u
+  WHERE i.kind <> 'source'
+    AND EXISTS (SELECT 1 FROM inventory k WHERE k.run_id = i.run_id AND k.unique_id = u.upstream_id)
+),
+test_links AS (
+  SELECT t.run_id, d.node_id, t.unique_id AS test_id,
+    coalesce(json_extract_string(t.node, '$.name'), t.unique_id) AS test_name
+  FROM all_nodes t, LATERAL (SELECT unnest(CAST(json_extract(t.node, '$.depends_on.nodes') AS VARCHAR[]))
+                             AS node_id) d
+  WHERE t.kind = 'test' AND json_extract_string(t.node, '$.package_name') = t.project
+    AND EXISTS (SELECT 1 FROM inventory k WHERE k.run_id = t.run_id AND k.unique_id = d.node_id)
+)
+"""
+
+NODE_INVENTORY_SQL = f"""WITH {_ARTIFACT_CTES}
+SELECT i.run_id, i.unique_id, json_extract_string(node, '$.name') AS name, kind AS resource_type, layer,
+  coalesce(json_extract_string(node, '$.original_file_path'), '') AS path,
+  coalesce(json_extract_string(node, '$.description'), '') AS description,
+  CASE WHEN nullif(json_extract_string(entry, '$.metadata.schema'), '') IS NOT NULL
+        AND nullif(json_extract_string(entry, '$.metadata.name'), '') IS NOT NULL
+       THEN json_extract_string(entry, '$.metadata.schema') || '.' || json_extract_string(entry, '$.metadata.name')
+  END AS relation,
+  s.status AS build_status,
+  CASE WHEN kind IN ('model', 'seed') THEN json_extract_string(node, '$.config.materialized') END AS materialization,
+  coalesce(TRY_CAST(json_extract(node, '$.contract.enforced') AS BOOLEAN), false)
+    OR coalesce(TRY_CAST(json_extract(node, '$.config.contract.enforced') AS BOOLEAN), false) AS contract_enforced,
+  coalesce(nullif(json_extract_string(node, '$.owner'), ''), json_extract_string(node, '$.config.meta.owner'))
+    AS owner,
+  coalesce(nullif(json_extract_string(node, '$.maturity'), ''), json_extract_string(node, '$.config.meta.maturity'))
+    AS maturity
+FROM inventory i LEFT JOIN statuses s USING (run_id, unique_id) LEFT JOIN entries n USING (run_id, unique_id)
+ORDER BY run_id, layer, name"""
+
+COLUMN_CATALOG_SQL = f"""WITH {_ARTIFACT_CTES}
+SELECT run_id, unique_id, column_name, position, data_type, description,
+  kind = 'model' AND layer = 'marts' AND description = '' AS undocumented_mart
+FROM columns"""
+
+LINEAGE_EDGES_SQL = f"""WITH {_ARTIFACT_CTES} SELECT run_id, upstream_id, downstream_id FROM edges"""
+
+NODE_TEST_OUTCOMES_SQL = f"""WITH {_ARTIFACT_CTES}
+SELECT l.run_id, l.node_id, l.test_id, l.test_name, coalesce(s.status, 'not_run') AS status
+FROM test_links l LEFT JOIN statuses s ON s.run_id = l.run_id AND s.unique_id = l.test_id"""
+
+RUN_SUMMARY_SQL = f"""WITH {_ARTIFACT_CTES},
+node_counts AS (
+  SELECT run_id, count(*) FILTER (WHERE kind = 'model') AS model_count,
+    count(*) FILTER (WHERE kind = 'source') AS source_count, count(*) FILTER (WHERE kind = 'seed') AS seed_count,
+    count(*) FILTER (WHERE kind = 'exposure') AS exposure_count,
+    count(*) FILTER (WHERE kind = 'model' AND (
+      coalesce(TRY_CAST(json_extract(node, '$.contract.enforced') AS BOOLEAN), false)
+      OR coalesce(TRY_CAST(json_extract(node, '$.config.contract.enforced') AS BOOLEAN), false)))
+      AS contracted_model_count
+  FROM inventory GROUP BY run_id
+),
+column_counts AS (
+  SELECT run_id, count(*) AS column_count, count(*) FILTER (WHERE description <> '') AS documented_column_count
+  FROM columns GROUP BY run_id
+),
+result_counts AS (
+  SELECT run_id, count(*) FILTER (WHERE starts_with(unique_id, 'test.')) AS test_count,
+    count(*) FILTER (WHERE starts_with(unique_id, 'test.') AND status = 'pass') AS passing_test_count,
+    count(*) FILTER (WHERE starts_with(unique_id, 'model.') AND status = 'success') AS successful_model_count
+  FROM statuses GROUP BY run_id
+)
+SELECT m.run_id, coalesce(model_count, 0) AS model_count, coalesce(source_count, 0) AS source_count,
+  coalesce(seed_count, 0) AS seed_count, coalesce(exposure_count, 0) AS exposure_count,
+  coalesce(contracted_model_count, 0) AS contracted_model_count, coalesce(column_count, 0) AS column_count,
+  coalesce(documented_column_count, 0) AS documented_column_count, coalesce(test_count, 0) AS test_count,
+  coalesce(passing_test_count, 0) AS passing_test_count, coalesce(successful_model_count, 0) AS successful_model_count
+FROM build_manifests m LEFT JOIN node_counts USING (run_id) LEFT JOIN column_counts USING (run_id)
+LEFT JOIN result_counts USING (run_id)"""
+
+PUBLISH_GATE_SQL = """WITH g AS (
+  SELECT m.run_id, map_extract_value(json_transform(m.body, '{"nodes": "MAP(VARCHAR, JSON)"}').nodes,
+                                     'model.wx_marts.fct_events') AS node,
+    r.run_id IS NOT NULL AS has_results,
+    (SELECT arg_max(x.status, pos) FROM (
+       SELECT unnest(rr.results) AS x, generate_subscripts(rr.results, 1) AS pos
+       FROM (SELECT json_transform(r.body, '{"results": [{"unique_id": "VARCHAR", "status": "VARCHAR"}]}') AS rr))
+     WHERE x.unique_id = 'model.wx_marts.fct_events') AS status
+  FROM build_manifests m LEFT JOIN build_results r USING (run_id)
+),
+reasons AS (
+  SELECT run_id, json_extract_string(node, '$.relation_name') AS relation_name,
+    CASE WHEN node IS NULL OR coalesce(NOT TRY_CAST(json_extract(node, '$.config.enabled') AS BOOLEAN), false)
+              OR coalesce(json_extract_string(node, '$.relation_name'), '') = '' THEN 'missing'
+         WHEN has_results AND coalesce(status NOT IN ('success', 'pass'), true) THEN 'not_successful' END AS reason
+  FROM g
+)
+SELECT run_id, reason IS NULL AS allowed, reason, relation_name FROM reasons"""

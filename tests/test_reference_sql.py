@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import differences
-from eventmarts.plans import checks, ingest, marts
+from eventmarts.plans import checks, explorer, ingest, marts
 from eventmarts.plans import reference_sql as sql
 
 PAIRS = [
@@ -43,6 +43,12 @@ PAIRS = [
     (checks.check_event_domains_job, sql.EVENT_DOMAIN_VIOLATIONS_SQL),
     (checks.check_cutoff_job, sql.CUTOFF_VIOLATIONS_SQL),
     (checks.check_fields_unset_job, sql.SET_PRELIMINARY_FIELDS_SQL),
+    (explorer.node_inventory_job, sql.NODE_INVENTORY_SQL),
+    (explorer.column_catalog_job, sql.COLUMN_CATALOG_SQL),
+    (explorer.lineage_edges_job, sql.LINEAGE_EDGES_SQL),
+    (explorer.node_test_outcomes_job, sql.NODE_TEST_OUTCOMES_SQL),
+    (explorer.run_summary_job, sql.RUN_SUMMARY_SQL),
+    (explorer.publish_gate_status_job, sql.PUBLISH_GATE_SQL),
 ]
 
 
