@@ -16,9 +16,23 @@ from eventmarts import config
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one file, read from its first record."""
-    return tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns)
+def feed_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """Header names of every file, read in one distributed pass.
+
+    Only the split that starts at byte 0 of a file holds its first line, and
+    an id that increases along each partition picks that line. The result
+    has one small row per file.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("seq"), "value",
+    )
+    firsts = lines.where(F.col("start") == 0).groupBy("path").agg(F.min_by("value", "seq").alias("header"))
+    headers = {}
+    for row in firsts.collect():
+        names = [name.strip().strip('"') for name in row["header"].lstrip("\ufeff").split(",")]
+        headers[row["path"]] = tuple(names)
+    return headers
 
 
 def scan_feed_csv(spark: SparkSession, paths: list[str],
@@ -28,8 +42,8 @@ def scan_feed_csv(spark: SparkSession, paths: list[str],
     Absent and empty fields are NULL; text is not trimmed.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(_header(spark, path), []).append(path)
+    for path, header in feed_headers(spark, paths).items():
+        groups.setdefault(header, []).append(path)
     frames = []
     for header, members in groups.items():
         positions = {name: i for i, name in reversed(list(enumerate(header)))}
