@@ -8,6 +8,8 @@ combined by name. Quoted fields may hold commas, quotes and line breaks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +18,18 @@ from eventmarts import config
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
 
 
-def feed_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
-    """Header names of every file, read in one distributed pass.
+def feed_headers(spark: SparkSession, paths: list[str], parallelism: int = 16) -> dict[str, tuple[str, ...]]:
+    """Header names of every file.
 
-    Only the split that starts at byte 0 of a file holds its first line, and
-    an id that increases along each partition picks that line. The result
-    has one small row per file.
+    Each probe reads only the first record of one file, so it costs a few
+    kilobytes however large the file is; probes run concurrently as small
+    Spark jobs from a bounded thread pool.
     """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("seq"), "value",
-    )
-    firsts = lines.where(F.col("start") == 0).groupBy("path").agg(F.min_by("value", "seq").alias("header"))
-    headers = {}
-    for row in firsts.collect():
-        names = [name.strip().strip('"') for name in row["header"].lstrip("\ufeff").split(",")]
-        headers[row["path"]] = tuple(names)
-    return headers
+    def header(path: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(paths, pool.map(header, paths)))
 
 
 def scan_feed_csv(spark: SparkSession, paths: list[str],
