@@ -53,6 +53,18 @@ def annual_counts(fact: DataFrame, flag: str = "is_alabama") -> DataFrame:
     )
 
 
+def state_annual_counts(fact: DataFrame) -> DataFrame:
+    """The three measures per state and local year over every in-scope state, by state and year.
+
+    Rows with a NULL state or time form their own groups; empty groups are absent.
+    """
+    return (
+        fact.groupBy("state", F.year("occurred_at").alias("year"))
+        .agg(*_measures())
+        .orderBy(F.asc_nulls_last("state"), F.asc_nulls_last("year"))
+    )
+
+
 def county_impact(fact: DataFrame, flag: str = "is_alabama") -> DataFrame:
     """The three measures, confirmed injuries and peak rating per state and county.
 

@@ -21,7 +21,7 @@ from eventmarts.plans.layers import materialize_build
 from eventmarts.publish.payloads import event_payloads
 from eventmarts.publish.release import gated_publish
 from eventmarts.sources.intensity import intensity_dimension
-from eventmarts.storage import new_run_folder
+from eventmarts.storage import new_run_folder, work_root
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -96,6 +96,11 @@ def alabama_annual_from_feeds_job(spark: SparkSession, tables_dir: str) -> DataF
     return R.annual_counts(P.event_fact(spark, tables_dir))
 
 
+def state_annual_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed, preliminary and significant tornadoes per state and local year."""
+    return R.state_annual_counts(P.event_fact(spark, tables_dir))
+
+
 def county_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alabama counties ranked by confirmed tornadoes."""
     return R.county_impact(P.event_fact(spark, tables_dir))
@@ -146,14 +151,17 @@ def materialize_layers_job(spark: SparkSession, tables_dir: str, env: str = "dev
 
 
 def refresh_event_marts_job(spark: SparkSession, tables_dir: str,
-                            params: P.BuildParameters = P.DEFAULTS) -> DataFrame:
+                            params: P.BuildParameters = P.DEFAULTS, publication: str | None = None) -> DataFrame:
     """The scheduled refresh: load both feeds, rebuild, check and publish.
 
     Every stage rewrites its outputs in full, and publication switches
     versions in one step, so rerunning after a stop at any point gives the
-    same tables and output as one uninterrupted run.
+    same tables and output as one uninterrupted run. Releases go to the
+    standing `publication` folder (by default under the shared work folder),
+    where a refused run leaves the last good version current.
     """
     folder = new_run_folder(spark, "refresh")
+    publication = publication or f"{work_root(spark)}/eventmarts/publication"
     build = build_marts(spark, tables_dir, f"{folder}/build", params)
     stages = [
         ("raw_confirmed", build.tables.raw_confirmed.count() if build.tables else 0, "done"),
@@ -166,7 +174,7 @@ def refresh_event_marts_job(spark: SparkSession, tables_dir: str,
     else:
         failing = build.quality_report.where(F.col("status") != "pass").count()
         stages.append(("checks", failing, "pass" if failing == 0 else "fail"))
-        release = gated_publish(build.tables.fact, build.quality_report, f"{folder}/publication",
+        release = gated_publish(build.tables.fact, build.quality_report, publication,
                                 params.max_bytes, params.generated_at).collect()[0]
         stages.append(("publication", release["event_count"], release["status"]))
     return spark.createDataFrame(stages, "stage string, row_count bigint, status string")

@@ -715,3 +715,7 @@ reasons AS (
   FROM g
 )
 SELECT run_id, reason IS NULL AS allowed, reason, relation_name FROM reasons"""
+
+STATE_ANNUAL_COUNTS_SQL = f"""WITH {FACT_CTES}
+SELECT state, CAST(year(occurred_at) AS INTEGER) AS year, {_MEASURES}
+FROM fact GROUP BY ALL ORDER BY state NULLS LAST, year NULLS LAST"""

@@ -33,6 +33,7 @@ PAIRS = [
     (marts.fan_out_cohorts_job, sql.EVENT_COHORT_ROWS_SQL),
     (marts.annual_counts_job, sql.ALABAMA_ANNUAL_COUNTS_SQL),
     (marts.county_impact_job, sql.ALABAMA_COUNTY_IMPACT_SQL),
+    (marts.state_annual_counts_job, sql.STATE_ANNUAL_COUNTS_SQL),
     (marts.monthly_seasonality_job, sql.COHORT_MONTHLY_SEASONALITY_SQL),
     (marts.event_year_index_job, sql.EVENTS_PER_YEAR_SQL),
     (marts.event_coverage_job, sql.EVENT_COVERAGE_SQL),
