@@ -719,3 +719,44 @@ SELECT run_id, reason IS NULL AS allowed, reason, relation_name FROM reasons"""
 STATE_ANNUAL_COUNTS_SQL = f"""WITH {FACT_CTES}
 SELECT state, CAST(year(occurred_at) AS INTEGER) AS year, {_MEASURES}
 FROM fact GROUP BY ALL ORDER BY state NULLS LAST, year NULLS LAST"""
+
+OUTSIDE_ACCEPTED_VALUES_SQL = f"""WITH {FACT_CTES},
+season AS (SELECT region FROM ({COHORT_MONTHLY_SEASONALITY_SQL.replace(f"WITH {FACT_CTES},", "WITH ")})),
+vals AS (
+  SELECT 'raw_confirmed' AS relation, 'event_type' AS column_name, event_type AS value FROM raw_confirmed
+  WHERE event_type NOT IN ('Tornado')
+  UNION ALL SELECT 'raw_preliminary', 'report_type', report_type FROM raw_preliminary
+  WHERE report_type NOT IN ('TORNADO')
+  UNION ALL SELECT 'dimension', 'scale_system', scale_system FROM dim WHERE scale_system NOT IN ('F', 'EF', 'Unknown')
+  UNION ALL SELECT 'fact', 'record_status', record_status FROM fact
+  WHERE record_status NOT IN ('confirmed', 'preliminary')
+  UNION ALL SELECT 'fact', 'source_system', source_system FROM fact
+  WHERE source_system NOT IN ('ncei_storm_events', 'iem_lsr')
+  UNION ALL SELECT 'seasonality', 'region', region FROM season WHERE region NOT IN ('alabama', 'dixie', 'tornado')
+)
+SELECT relation, column_name, value, count(*) AS row_count FROM vals GROUP BY ALL"""
+
+NEGATIVE_MEASURES_SQL = f"""WITH {FACT_CTES},
+annual AS (SELECT CAST(year(occurred_at) AS INTEGER) AS year, {_MEASURES} FROM fact WHERE is_alabama GROUP BY 1),
+county AS (SELECT state, county, {_MEASURES},
+             CAST(sum(injuries) FILTER (WHERE record_status = 'confirmed') AS BIGINT) AS injuries
+           FROM fact WHERE is_alabama GROUP BY ALL),
+season AS (SELECT * FROM ({COHORT_MONTHLY_SEASONALITY_SQL.replace(f"WITH {FACT_CTES},", "WITH ")})),
+cells AS (
+  SELECT 'fact' AS relation, event_key AS key_text,
+    unnest([{{'c': 'injuries', 'v': CAST(injuries AS BIGINT)}}, {{'c': 'fatalities', 'v': CAST(fatalities AS BIGINT)}}])
+      AS p FROM fact
+  UNION ALL SELECT 'annual', CAST(year AS VARCHAR), unnest([
+    {{'c': 'confirmed_tornadoes', 'v': confirmed_tornadoes}},
+    {{'c': 'preliminary_tornado_reports', 'v': preliminary_tornado_reports}},
+    {{'c': 'significant_tornadoes', 'v': significant_tornadoes}}]) FROM annual
+  UNION ALL SELECT 'county', concat_ws('|', state, county), unnest([
+    {{'c': 'confirmed_tornadoes', 'v': confirmed_tornadoes}},
+    {{'c': 'preliminary_tornado_reports', 'v': preliminary_tornado_reports}},
+    {{'c': 'significant_tornadoes', 'v': significant_tornadoes}}, {{'c': 'injuries', 'v': injuries}}]) FROM county
+  UNION ALL SELECT 'seasonality', concat_ws('|', region, month_number), unnest([
+    {{'c': 'confirmed_tornadoes', 'v': confirmed_tornadoes}},
+    {{'c': 'preliminary_tornado_reports', 'v': preliminary_tornado_reports}},
+    {{'c': 'significant_tornadoes', 'v': significant_tornadoes}}]) FROM season
+)
+SELECT relation, p.c AS column_name, key_text, p.v AS value FROM cells WHERE p.v < 0"""

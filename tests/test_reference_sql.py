@@ -41,6 +41,8 @@ PAIRS = [
     (marts.format_event_times_job, sql.EVENT_TIME_TEXT_SQL),
     (checks.check_not_null_job, sql.NOT_NULL_VIOLATIONS_SQL),
     (checks.check_unique_job, sql.REPEATED_UNIQUE_VALUES_SQL),
+    (checks.check_accepted_values_job, sql.OUTSIDE_ACCEPTED_VALUES_SQL),
+    (checks.check_non_negative_job, sql.NEGATIVE_MEASURES_SQL),
     (checks.check_event_domains_job, sql.EVENT_DOMAIN_VIOLATIONS_SQL),
     (checks.check_cutoff_job, sql.CUTOFF_VIOLATIONS_SQL),
     (checks.check_fields_unset_job, sql.SET_PRELIMINARY_FIELDS_SQL),
