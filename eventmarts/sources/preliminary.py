@@ -67,6 +67,17 @@ def confirmed_high_water_mark(raw_confirmed: DataFrame) -> Column:
     return raw_confirmed.select(utc.alias("utc")).agg(F.max("utc")).scalar()
 
 
+def high_water_mark_value(raw_confirmed: DataFrame) -> str | None:
+    """The greatest UTC instant of the raw confirmed table as text, or None when there is none.
+
+    One aggregate over the (compact, in-scope) raw table; the single value
+    then enters later plans as a literal instead of a subquery evaluated
+    wherever it is referenced.
+    """
+    _, utc, _ = split_event_time("occurred_at")
+    return raw_confirmed.select(utc.alias("utc")).agg(F.max("utc").cast("string").alias("m")).first()["m"]
+
+
 def _parse_start(start: str) -> datetime:
     try:
         return datetime.fromisoformat(start.replace("Z", "+00:00"))
@@ -90,15 +101,18 @@ def incremental_report_extract(scoped_lines: DataFrame, raw_confirmed: DataFrame
     Without `start` the range begins one second after the newest confirmed
     UTC instant, or on 1 January of `as_of_year` when there is none. Lines
     with start <= t < end are kept; `slice_number` counts whole slices of
-    `slice_days` days from the start. The mark is a one-row scalar subquery,
-    so extraction is a filter on the report scan with no join or shuffle.
+    `slice_days` days from the start. The mark is read first with one small
+    aggregate, so extraction is a filter on the report scan with literal
+    bounds and no join or shuffle.
     Input lines must carry `valid_utc` (filter_preliminary_scope with
     keep_time). An unreadable explicit start is an error.
     """
     if start is None:
-        fallback = F.lit(f"{as_of_year}-01-01 00:00:00").cast("timestamp_ntz")
-        mark = confirmed_high_water_mark(raw_confirmed)
-        begin = F.coalesce(mark + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1)), fallback)
+        mark = high_water_mark_value(raw_confirmed)
+        if mark is None:
+            begin = F.lit(f"{as_of_year}-01-01 00:00:00").cast("timestamp_ntz")
+        else:
+            begin = F.lit(mark).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1))
     else:
         begin = utc_literal(start)
     finish = utc_literal(end)
