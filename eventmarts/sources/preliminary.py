@@ -61,12 +61,6 @@ def dedup_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_high_water_mark(raw_confirmed: DataFrame) -> Column:
-    """The greatest UTC instant of the raw confirmed table, as a scalar subquery."""
-    _, utc, _ = split_event_time("occurred_at")
-    return raw_confirmed.select(utc.alias("utc")).agg(F.max("utc")).scalar()
-
-
 def high_water_mark_value(raw_confirmed: DataFrame) -> str | None:
     """The greatest UTC instant of the raw confirmed table as text, or None when there is none.
 
