@@ -93,3 +93,17 @@ def test_coverage_and_extract_parameters(spark, small):
     window = incremental_report_extract(scoped, confirmed, start="2026-03-01T00:00:00+00:00")
     assert window.agg(F.min("slice_number")).first()[0] == 0
     assert window.where(F.col("valid_utc") < F.lit("2026-03-01").cast("timestamp_ntz")).count() == 0
+
+
+def test_extract_falls_back_without_confirmed_rows(spark, small):
+    scoped = filter_preliminary_scope(P.reports(spark, small), keep_time=True)
+    empty = P.raw_confirmed(spark, small, materialize=False).limit(0)
+    lines = incremental_report_extract(scoped, empty)
+    in_year = scoped.where((F.col("valid_utc") >= F.lit("2026-01-01").cast("timestamp_ntz"))
+                           & (F.col("valid_utc") < F.lit("2027-01-01").cast("timestamp_ntz")))
+    assert lines.count() == in_year.count() > 0
+    from eventmarts.operators import conform as C
+    from eventmarts.sources.preliminary import load_raw_preliminary
+
+    staged = C.stage_preliminary(load_raw_preliminary(lines))
+    assert C.admit_after_cutoff(staged, C.stage_confirmed(empty)).count() == 0
