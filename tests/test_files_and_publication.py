@@ -95,3 +95,19 @@ def test_gate_refusal_keeps_previous_version(spark, small, scratch):
     assert current_version(spark, publication).endswith(first.version)
     problems = {r.rule for r in audit_publication(spark, publication).collect()}
     assert problems <= {"offset"}
+
+
+def test_unbudgeted_shards_are_ordered_json_lines(spark, small, scratch):
+    fact = P.event_fact(spark, small)
+    sizes = write_year_shards(fact, scratch, max_bytes=None)
+    lines = spark.read.text(f"{scratch}/events").select(
+        "year", F.col("_metadata.file_name").alias("f"), F.monotonically_increasing_id().alias("i"),
+        F.get_json_object("value", "$.eventKey").alias("k"))
+    assert lines.count() == fact.count() == sizes.agg(F.sum("event_count")).first()[0]
+    instants = {r.event_key: r.occurred_at_utc for r in fact.select("event_key", "occurred_at_utc").collect()}
+    by_year = {}
+    for r in lines.orderBy("year", "f", "i").collect():
+        by_year.setdefault(r.year, []).append(r.k)
+    for keys in by_year.values():
+        order = [(instants[k] is None, -(instants[k].timestamp() if instants[k] else 0), k) for k in keys]
+        assert order == sorted(order)
