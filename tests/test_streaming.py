@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from eventmarts.plans import ingest
@@ -44,3 +46,19 @@ def test_revision_merge_is_order_independent(spark, small, scratch):
     cols = ["event_id", "state", "occurred_at", "property_damage_usd", "crop_damage_usd", "data_year", "file_name"]
     assert sorted(map(tuple, merged.select(*cols).collect()), key=repr) == sorted(
         map(tuple, raw.select(*cols).collect()), key=repr)
+
+
+def test_stream_fact_drops_reports_a_newer_cutoff_passes(spark, small, scratch):
+    from eventmarts.streaming.reports import preliminary_fact_rows, stream_preliminary_fact
+
+    reports = P.reports(spark, small)
+    landing, state = f"{scratch}/landing", f"{scratch}/fact"
+    land(reports, landing, F.lit(True))
+    confirmed = P.raw_confirmed(spark, small)
+    rows = stream_preliminary_fact(spark, landing, state, confirmed)
+    batch = P.event_fact(spark, small).where("record_status = 'preliminary'")
+    assert sorted(r.event_key for r in rows.collect()) == sorted(r.event_key for r in batch.collect())
+    later = preliminary_fact_rows(spark, f"{state}/current_fact_reports", cutoff="2026-07-01T00:00:00Z")
+    kept = [r.occurred_at_utc for r in later.collect()]
+    assert kept and min(kept) > dt.datetime(2026, 7, 1)
+    assert len(kept) == batch.where(F.col("occurred_at_utc") > F.lit("2026-07-01").cast("timestamp_ntz")).count()
