@@ -760,3 +760,18 @@ cells AS (
     {{'c': 'significant_tornadoes', 'v': significant_tornadoes}}]) FROM season
 )
 SELECT relation, p.c AS column_name, key_text, p.v AS value FROM cells WHERE p.v < 0"""
+
+PUBLISHED_EVENT_RECORDS_SQL = f"""WITH {FACT_CTES}
+SELECT event_key AS eventKey, event_id AS eventId,
+  list_filter([CASE WHEN is_alabama THEN 'alabama' END, CASE WHEN is_dixie_cohort THEN 'dixie' END,
+               CASE WHEN is_tornado_cohort THEN 'tornado' END], lambda x: x IS NOT NULL) AS regionIds,
+  CASE WHEN occurred_at IS NOT NULL THEN {_iso_text('occurred_at', 'occurred_at_utc_offset')} END AS occurredAt,
+  state, county, begin_location AS beginLocation, end_location AS endLocation, rating_code AS ratingCode,
+  scale_system AS scaleSystem, rating_value AS ratingValue, wind_estimate_low_mph AS windEstimateLowMph,
+  wind_estimate_high_mph AS windEstimateHighMph, wind_estimate_note AS windEstimateNote,
+  path_length_miles AS pathLengthMiles, path_width_yards AS pathWidthYards, begin_latitude AS beginLatitude,
+  begin_longitude AS beginLongitude, end_latitude AS endLatitude, end_longitude AS endLongitude, injuries,
+  fatalities, property_damage_usd AS propertyDamageUsd, crop_damage_usd AS cropDamageUsd, narrative,
+  source_url AS sourceUrl, source_attribution AS sourceAttribution, wfo, record_status AS recordStatus,
+  source_system AS sourceSystem, is_surveyed_track AS isSurveyedTrack
+FROM fact"""

@@ -39,6 +39,7 @@ PAIRS = [
     (marts.event_coverage_job, sql.EVENT_COVERAGE_SQL),
     (marts.order_for_publication_job, sql.PUBLICATION_ORDER_SQL),
     (marts.format_event_times_job, sql.EVENT_TIME_TEXT_SQL),
+    (marts.event_payloads_job, sql.PUBLISHED_EVENT_RECORDS_SQL),
     (checks.check_not_null_job, sql.NOT_NULL_VIOLATIONS_SQL),
     (checks.check_unique_job, sql.REPEATED_UNIQUE_VALUES_SQL),
     (checks.check_accepted_values_job, sql.OUTSIDE_ACCEPTED_VALUES_SQL),
