@@ -205,7 +205,7 @@ raw_confirmed AS (
     begin_location, end_location, tor_f_scale, tor_length, tor_width, begin_lat, begin_lon, end_lat, end_lon,
     injuries_direct, deaths_direct, {_damage('damage_property')} AS property_damage_usd,
     {_damage('damage_crops')} AS crop_damage_usd, event_narrative,
-    'https://www.ncei.noaa.gov/stormevents/' AS source_url
+    'https://www.ncei.noaa.gov/stormevents/' AS source_url, file_name
   FROM confirmed_fields
 ),
 stage_confirmed AS (
@@ -360,7 +360,7 @@ STAGED_PRELIMINARY_SQL = f"""WITH {FACT_CTES} SELECT * FROM stage_preliminary"""
 
 RAW_PRELIMINARY_SQL = f"""WITH {FACT_CTES} SELECT * EXCLUDE (valid_utc) FROM raw_preliminary"""
 
-RAW_CONFIRMED_SQL = f"""WITH {FACT_CTES} SELECT * FROM raw_confirmed"""
+RAW_CONFIRMED_SQL = f"""WITH {FACT_CTES} SELECT * EXCLUDE (file_name) FROM raw_confirmed"""
 
 ADMITTED_REPORTS_SQL = f"""WITH {FACT_CTES}
 SELECT p.* FROM stage_preliminary p, cutoff WHERE p.occurred_at_utc > cutoff.c"""
@@ -775,3 +775,103 @@ SELECT event_key AS eventKey, event_id AS eventId,
   source_url AS sourceUrl, source_attribution AS sourceAttribution, wfo, record_status AS recordStatus,
   source_system AS sourceSystem, is_surveyed_track AS isSurveyedTrack
 FROM fact"""
+
+_FEED = ", ".join(_DETAIL_COLS[:-1])
+_BASELINE_ROWS = f"""SELECT {_FEED}, TRY_CAST(nullif(regexp_extract(file_name, '_d(\\d{{4}})_', 1), '') AS INT) AS data_year
+FROM storm_details
+WHERE file_name IN (SELECT max(file_name) FROM storm_details
+                    GROUP BY TRY_CAST(nullif(regexp_extract(file_name, '_d(\\d{{4}})_', 1), '') AS INT))
+  AND event_type = 'Tornado' AND {_state_code('state')} IN {_SCOPE}"""
+
+BASELINE_ROWS_SQL = _BASELINE_ROWS
+
+BASELINE_THROUGH_AS_OF_YEAR_SQL = f"""SELECT * FROM ({_BASELINE_ROWS}) WHERE data_year BETWEEN 1950 AND 2026"""
+
+BASELINE_YEARS_SQL = f"""SELECT * FROM ({BASELINE_PROVENANCE_SQL}) WHERE data_year BETWEEN 1950 AND 2024
+ORDER BY data_year"""
+
+_ALABAMA_ANNUAL_BODY = f"SELECT CAST(year(occurred_at) AS INTEGER) AS year, {_MEASURES} FROM fact WHERE is_alabama GROUP BY 1"
+_COUNTY_BODY = f"SELECT state, county FROM fact WHERE is_alabama GROUP BY ALL"
+_SEASON_BODY = ("SELECT region, month(occurred_at) FROM (SELECT 'alabama' AS region, * FROM fact WHERE is_alabama "
+                "UNION ALL SELECT 'dixie', * FROM fact WHERE is_dixie_cohort UNION ALL SELECT 'tornado', * FROM fact "
+                "WHERE is_tornado_cohort) GROUP BY ALL")
+
+BUILD_RELATION_COUNTS_SQL = f"""WITH {FACT_CTES}
+SELECT * FROM (VALUES
+  ('stg_confirmed', 'view', (SELECT count(*) FROM stage_confirmed_fixed), 'success'),
+  ('stg_preliminary', 'view', (SELECT count(*) FROM stage_preliminary), 'success'),
+  ('dim_intensities', 'table', (SELECT count(*) FROM dim), 'success'),
+  ('fact', 'table', (SELECT count(*) FROM fact), 'success'),
+  ('annual', 'table', (SELECT count(*) FROM ({_ALABAMA_ANNUAL_BODY})), 'success'),
+  ('county', 'table', (SELECT count(*) FROM ({_COUNTY_BODY})), 'success'),
+  ('seasonality', 'table', (SELECT count(*) FROM ({_SEASON_BODY})), 'success')
+) AS t(relation, materialization, row_count, status)"""
+
+STORED_LAYER_COUNTS_SQL = f"""WITH {FACT_CTES}
+SELECT * FROM (VALUES
+  ('dev_staging', 'stage_confirmed', 'view', (SELECT count(*) FROM stage_confirmed_fixed)),
+  ('dev_staging', 'stage_preliminary', 'view', (SELECT count(*) FROM stage_preliminary)),
+  ('dev_seeds', 'intensity_dimension', 'table', (SELECT count(*) FROM dim)),
+  ('dev_marts', 'build_event_fact', 'table', (SELECT count(*) FROM fact)),
+  ('dev_marts', 'annual_counts', 'table', (SELECT count(*) FROM ({_ALABAMA_ANNUAL_BODY}))),
+  ('dev_marts', 'county_impact', 'table', (SELECT count(*) FROM ({_COUNTY_BODY}))),
+  ('dev_marts', 'monthly_seasonality', 'table', (SELECT count(*) FROM ({_SEASON_BODY})))
+) AS t(namespace, relation, kind, row_count)"""
+
+MERGED_RAW_CONFIRMED_SQL = f"""WITH {FACT_CTES}
+SELECT event_id, state, occurred_at, property_damage_usd, crop_damage_usd,
+  TRY_CAST(nullif(regexp_extract(file_name, '_d(\\d{{4}})_', 1), '') AS INT) AS data_year, file_name
+FROM raw_confirmed"""
+
+STREAMED_RAW_REPORTS_SQL = f"""WITH {FACT_CTES},
+winners AS (
+  SELECT * FROM scoped_reports
+  QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY landed_at DESC, file_name DESC,
+                                                               line_number DESC) = 1
+)
+SELECT report_id, {_iso_text('valid_utc', "'+00:00'")} AS valid_at,
+  coalesce(upper({_blank('typetext')}), '') AS report_type, coalesce(upper({_blank('state')}), '') AS state,
+  {_blank('county')} AS county, {_blank('city')} AS city, {_blank('source')} AS source, {_blank('remark')} AS remark,
+  {_as_double('lat')} AS latitude, {_as_double('lon')} AS longitude, {_blank('wfo')} AS wfo,
+  {_blank('mag')} AS magnitude, coalesce({_blank('qualifier')}, {_blank('"qualify"')}) AS magnitude_qualifier,
+  'https://mesonet.agron.iastate.edu/request/gis/lsrs.phtml' AS source_url, landed_at AS fetched_at
+FROM winners"""
+
+STREAMED_PRELIMINARY_FACT_SQL = f"""WITH {FACT_CTES}
+SELECT event_key, event_id, occurred_at, occurred_at_utc, occurred_at_utc_offset, state, county, begin_location,
+  narrative, source_attribution, wfo, is_alabama, is_dixie_cohort, is_tornado_cohort, record_status
+FROM fact WHERE record_status = 'preliminary'"""
+
+PRELIMINARY_FRESHNESS_SQL = f"""WITH {FACT_CTES},
+m AS (SELECT max(fetched_at) AS max_fetched_at FROM raw_preliminary)
+SELECT max_fetched_at,
+  CAST(floor(epoch_us(TIMESTAMP '2027-01-02 00:00:00' - max_fetched_at) / 1e6) AS BIGINT) AS age_seconds,
+  CASE WHEN max_fetched_at IS NULL OR epoch_us(TIMESTAMP '2027-01-02 00:00:00' - max_fetched_at) / 1e6 > 604800
+       THEN 'error'
+       WHEN epoch_us(TIMESTAMP '2027-01-02 00:00:00' - max_fetched_at) / 1e6 > 172800 THEN 'warn'
+       ELSE 'pass' END AS status
+FROM m"""
+
+ANNUAL_RECONCILIATION_SQL = f"""WITH {FACT_CTES},
+a AS ({_ALABAMA_ANNUAL_BODY}),
+b AS ({_ALABAMA_ANNUAL_BODY})
+SELECT coalesce(a.year, b.year) AS year, a.confirmed_tornadoes AS rollup_confirmed,
+  a.preliminary_tornado_reports AS rollup_preliminary, a.significant_tornadoes AS rollup_significant,
+  b.confirmed_tornadoes AS fact_confirmed, b.preliminary_tornado_reports AS fact_preliminary,
+  b.significant_tornadoes AS fact_significant
+FROM a FULL OUTER JOIN b ON a.year IS NOT DISTINCT FROM b.year
+WHERE a.confirmed_tornadoes IS DISTINCT FROM b.confirmed_tornadoes
+   OR a.preliminary_tornado_reports IS DISTINCT FROM b.preliminary_tornado_reports
+   OR a.significant_tornadoes IS DISTINCT FROM b.significant_tornadoes"""
+
+PAYLOAD_RULE_VIOLATIONS_SQL = f"""WITH {FACT_CTES},
+r AS (
+  SELECT event_key, unnest([
+    CASE WHEN coalesce(event_id, '') = '' OR coalesce(event_key, '') = '' THEN 'empty_id' END,
+    CASE WHEN NOT coalesce((record_status = 'confirmed' AND source_system = 'ncei_storm_events')
+                        OR (record_status = 'preliminary' AND source_system = 'iem_lsr'), false)
+         THEN 'status_system' END,
+    CASE WHEN is_surveyed_track IS DISTINCT FROM false THEN 'surveyed_track' END]) AS rule
+  FROM fact
+)
+SELECT event_key, rule FROM r WHERE rule IS NOT NULL"""

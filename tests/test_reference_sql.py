@@ -25,6 +25,7 @@ PAIRS = [
     (ingest.year_coverage_job, sql.LISTING_YEAR_COVERAGE_SQL),
     (ingest.incremental_report_extract_job, sql.REPORT_EXTRACT_SQL),
     (ingest.baseline_provenance_job, sql.BASELINE_PROVENANCE_SQL),
+    (ingest.compact_baseline_job, sql.BASELINE_ROWS_SQL),
     (marts.stage_confirmed_job, sql.STAGED_CONFIRMED_SQL),
     (marts.stage_preliminary_job, sql.STAGED_PRELIMINARY_SQL),
     (marts.tag_cohorts_job, sql.COHORT_FLAGS_SQL),
@@ -47,6 +48,9 @@ PAIRS = [
     (checks.check_event_domains_job, sql.EVENT_DOMAIN_VIOLATIONS_SQL),
     (checks.check_cutoff_job, sql.CUTOFF_VIOLATIONS_SQL),
     (checks.check_fields_unset_job, sql.SET_PRELIMINARY_FIELDS_SQL),
+    (checks.check_freshness_job, sql.PRELIMINARY_FRESHNESS_SQL),
+    (checks.reconcile_counts_job, sql.ANNUAL_RECONCILIATION_SQL),
+    (checks.check_payloads_job, sql.PAYLOAD_RULE_VIOLATIONS_SQL),
     (explorer.node_inventory_job, sql.NODE_INVENTORY_SQL),
     (explorer.column_catalog_job, sql.COLUMN_CATALOG_SQL),
     (explorer.lineage_edges_job, sql.LINEAGE_EDGES_SQL),
@@ -65,9 +69,10 @@ def test_job_matches_reference_on_odd_rows(spark, odd, job, reference):
     (marts.alabama_annual_from_feeds_job, sql.ALABAMA_ANNUAL_COUNTS_SQL),
     (marts.county_impact_job, sql.ALABAMA_COUNTY_IMPACT_SQL),
     (marts.build_event_fact_job, sql.EVENT_FACT_SQL),
+    (marts.build_tested_marts_job, sql.BUILD_RELATION_COUNTS_SQL),
     (ingest.load_raw_confirmed_job, sql.RAW_CONFIRMED_SQL),
     (ingest.load_raw_preliminary_job, sql.RAW_PRELIMINARY_SQL),
-], ids=["alabama_annual", "county", "stored_fact", "raw_confirmed", "raw_preliminary"])
+], ids=["alabama_annual", "county", "stored_fact", "build_relations", "raw_confirmed", "raw_preliminary"])
 def test_job_matches_reference_at_sf001(spark, sf001, job, reference):
     assert differences(job(spark, sf001), sf001, reference) == []
 
