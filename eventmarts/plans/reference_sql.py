@@ -875,3 +875,19 @@ r AS (
   FROM fact
 )
 SELECT event_key, rule FROM r WHERE rule IS NOT NULL"""
+
+RECENT_YEAR_APPENDS_SQL = f"""WITH newest_listing AS (
+  SELECT listing_id FROM archive_listings ORDER BY fetched_at DESC, listing_id DESC LIMIT 1
+),
+files AS (SELECT * FROM ({NEWEST_LISTED_FILES_SQL}) WHERE listing_id = (SELECT listing_id FROM newest_listing)),
+wanted AS (SELECT CAST(unnest(range(2025, 2027)) AS INTEGER) AS year),
+kept AS (
+  SELECT file_name, count(*) AS n FROM storm_details
+  WHERE nullif(event_type, '') = 'Tornado' AND {_state_code("nullif(state, '')")} IN {_SCOPE}
+  GROUP BY file_name
+)
+SELECT w.year, f.file_name,
+  CASE WHEN f.file_name IS NOT NULL THEN 'appended' WHEN w.year >= 2026 THEN 'skipped' ELSE 'error' END AS status,
+  CASE WHEN f.file_name IS NOT NULL THEN coalesce(k.n, 0) ELSE 0 END AS appended_rows
+FROM wanted w LEFT JOIN files f ON f.data_year = w.year LEFT JOIN kept k ON k.file_name = f.file_name
+ORDER BY w.year"""
