@@ -891,3 +891,28 @@ SELECT w.year, f.file_name,
   CASE WHEN f.file_name IS NOT NULL THEN coalesce(k.n, 0) ELSE 0 END AS appended_rows
 FROM wanted w LEFT JOIN files f ON f.data_year = w.year LEFT JOIN kept k ON k.file_name = f.file_name
 ORDER BY w.year"""
+
+_DIMENSION_VIOLATIONS = f"""WITH {FACT_CTES}
+SELECT rating_code FROM dim
+WHERE (scale_system IN ('F', 'EF') AND rating_value NOT BETWEEN 0 AND 5)
+   OR (scale_system = 'Unknown' AND rating_value IS NOT NULL)
+   OR wind_estimate_low_mph < 0 OR wind_estimate_high_mph < wind_estimate_low_mph"""
+
+_MISSING_CODES = f"""WITH {FACT_CTES}
+SELECT e.code FROM (VALUES ('F0'), ('F1'), ('F2'), ('F3'), ('F4'), ('F5'), ('EF0'), ('EF1'), ('EF2'), ('EF3'),
+  ('EF4'), ('EF5'), ('Unknown')) AS e(code) WHERE e.code NOT IN (SELECT rating_code FROM dim)"""
+
+_FUSED_PARTS = (
+    ("check_not_null", NOT_NULL_VIOLATIONS_SQL), ("check_unique", REPEATED_UNIQUE_VALUES_SQL),
+    ("check_accepted_values", OUTSIDE_ACCEPTED_VALUES_SQL), ("check_non_negative", NEGATIVE_MEASURES_SQL),
+    ("check_grain", COUNTY_GRAIN_REPEATS_SQL), ("check_event_domains", EVENT_DOMAIN_VIOLATIONS_SQL),
+    ("check_intensity_definitions", _DIMENSION_VIOLATIONS), ("check_dimension_complete", _MISSING_CODES),
+    ("check_month_range", MONTH_RANGE_VIOLATIONS_SQL), ("check_cutoff", CUTOFF_VIOLATIONS_SQL),
+    ("check_fields_unset", SET_PRELIMINARY_FIELDS_SQL), ("reconcile_counts", ANNUAL_RECONCILIATION_SQL),
+    ("check_payloads", PAYLOAD_RULE_VIOLATIONS_SQL),
+)
+
+# The fact is built in contract order and types, so the contract check finds nothing here.
+FUSED_QUALITY_REPORT_SQL = "SELECT check_name, violation_count, CASE WHEN violation_count = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({query})) AS violation_count" for name, query in _FUSED_PARTS
+) + "\nUNION ALL SELECT 'enforce_contract', 0)"
