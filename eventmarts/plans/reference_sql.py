@@ -10,6 +10,8 @@ are computed from parsed fields and explicit offsets, never zone casts.
 
 from __future__ import annotations
 
+from eventmarts import config
+
 # Characters stripped from the ends of feed text (Python's str.strip set).
 _WS = r"[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NUM = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
@@ -916,3 +918,13 @@ _FUSED_PARTS = (
 FUSED_QUALITY_REPORT_SQL = "SELECT check_name, violation_count, CASE WHEN violation_count = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n" + "\nUNION ALL ".join(
     f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({query})) AS violation_count" for name, query in _FUSED_PARTS
 ) + "\nUNION ALL SELECT 'enforce_contract', 0)"
+
+COVERAGE_INDEX_SQL = f"""WITH {FACT_CTES},
+years AS (SELECT CAST(year(occurred_at) AS INTEGER) AS year, count(*) AS count FROM fact GROUP BY 1),
+coverage AS ({EVENT_COVERAGE_SQL.replace(f"WITH {FACT_CTES},", "WITH ")})
+SELECT '2.0' AS schemaVersion, 'pipeline' AS sourceMode, '2027-01-01T00:00:00+00:00' AS generatedAt,
+  '{config.SOURCE_COVERAGE}' AS sourceCoverage,
+  (SELECT {{'confirmedThrough': confirmed_through, 'preliminaryFrom': preliminary_from,
+            'preliminaryThrough': preliminary_through, 'preliminaryCount': preliminary_count}} FROM coverage)
+    AS eventCoverage,
+  (SELECT list({{'year': year, 'count': count}} ORDER BY year DESC NULLS LAST) FROM years) AS eventYearIndex"""

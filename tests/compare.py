@@ -29,7 +29,9 @@ def _norm(value):
         return round(value, 6)
     if isinstance(value, datetime):
         return value.replace(tzinfo=None).isoformat()
-    if isinstance(value, list):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, bool):
         return value
