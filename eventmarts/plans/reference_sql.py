@@ -928,3 +928,28 @@ SELECT '2.0' AS schemaVersion, 'pipeline' AS sourceMode, '2027-01-01T00:00:00+00
             'preliminaryThrough': preliminary_through, 'preliminaryCount': preliminary_count}} FROM coverage)
     AS eventCoverage,
   (SELECT list({{'year': year, 'count': count}} ORDER BY year DESC NULLS LAST) FROM years) AS eventYearIndex"""
+
+EXPLORER_RUNS_SQL = f"""WITH {_ARTIFACT_CTES},
+undocumented AS (
+  SELECT c.run_id, list_sort(list(concat_ws('.', json_extract_string(i.node, '$.name'), c.column_name)))
+    AS names
+  FROM columns c JOIN inventory i USING (run_id, unique_id)
+  WHERE c.kind = 'model' AND c.layer = 'marts' AND c.description = ''
+  GROUP BY c.run_id
+),
+node_count AS (SELECT run_id, count(*) AS n FROM inventory GROUP BY run_id),
+edge_count AS (SELECT run_id, count(*) AS n FROM edges GROUP BY run_id),
+link_count AS (SELECT run_id, count(*) AS n FROM test_links GROUP BY run_id),
+runs AS (
+  SELECT m.run_id, m.project, m.dbt_version, u.names,
+    CASE WHEN m.run_id NOT IN (SELECT run_id FROM build_catalogs) OR m.run_id NOT IN (SELECT run_id FROM build_results)
+         THEN 'missing_artifacts'
+         WHEN coalesce(len(u.names), 0) > 0 THEN 'refused' ELSE 'published' END AS status,
+    coalesce(nc.n, 0) AS node_count, coalesce(ec.n, 0) AS edge_count, coalesce(lc.n, 0) AS test_link_count
+  FROM manifest m LEFT JOIN undocumented u USING (run_id) LEFT JOIN node_count nc USING (run_id)
+  LEFT JOIN edge_count ec USING (run_id) LEFT JOIN link_count lc USING (run_id)
+)
+SELECT run_id, status, project AS project_name, coalesce(dbt_version, 'unknown') AS dbt_version, node_count,
+  edge_count, test_link_count,
+  CASE WHEN status = 'refused' THEN names ELSE CAST([] AS VARCHAR[]) END AS undocumented
+FROM runs"""

@@ -57,6 +57,7 @@ PAIRS = [
     (explorer.node_test_outcomes_job, sql.NODE_TEST_OUTCOMES_SQL),
     (explorer.run_summary_job, sql.RUN_SUMMARY_SQL),
     (explorer.publish_gate_status_job, sql.PUBLISH_GATE_SQL),
+    (explorer.export_project_explorer_job, sql.EXPLORER_RUNS_SQL),
 ]
 
 
