@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +30,42 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def is_held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
+    """Rows of a partition sorted by `key`, as tables in which no key is cut in two.
+
+    A table holds many whole keys, or one key that needed several batches.
+    """
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = len(batch) - 1
+        changed = np.zeros(max(last, 0), bool)
+        for name in key:
+            column = batch.column(name).to_numpy(zero_copy_only=False)
+            changed |= column[1:] != column[:-1]
+        cuts = np.flatnonzero(changed)
+        goes_on = waiting and all(waiting[-1].column(k)[-1] == batch.column(k)[0] for k in key)
+        if waiting and not goes_on:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        if len(cuts):
+            cut = int(cuts[-1]) + 1
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = [batch.slice(cut)]
+        else:
+            waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def group_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where groups of equal consecutive keys begin, and the number of rows at the end."""
+    changed = np.ones(len(keys[0]), bool)
+    if len(changed):
+        changed[1:] = False
+        for key in keys:
+            changed[1:] |= key[1:] != key[:-1]
+    return np.append(np.flatnonzero(changed), len(changed))
