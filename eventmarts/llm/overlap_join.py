@@ -4,12 +4,11 @@ The join multiplies the sparse matrix of documents by shingles with its own
 transpose, in blocks, and reads which pairs overlap enough:
 
 1. Documents with the same shingle set become one class.
-2. Two sets that overlap enough share one of their rarest shingles. Only these
-   few columns are joined first. Pairs that cannot reach the threshold, by
-   their sizes and by counts of shingles per bin, are discarded here.
-3. What remains connected is cut into blocks of bounded size. Each block's
-   product accumulates the true overlap counts, again between the bounds that
-   set sizes allow.
+2. The shingle space is cut into parts, a few more than the shingles in which
+   two sets of these sizes may differ. Sets that overlap enough are then equal
+   in at least one part, so only classes that share a whole part are kept.
+3. What this connects is cut into blocks of bounded size. Each block's product
+   accumulates the true overlap counts of the pairs that set sizes allow.
 
 A group of many similar documents is never expanded into all its pairs: every
 step passes on just enough links to keep its groups connected.
@@ -17,6 +16,7 @@ step passes on just enough links to keep its groups connected.
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -27,85 +27,103 @@ from pyspark.sql import functions as F
 
 from eventmarts.llm.common import group_bounds, key_runs, stored
 from eventmarts.llm.graph import connected_components
-from eventmarts.llm.hashing import shingles
+from eventmarts.llm.hashing import mixed, shingles
 from eventmarts.storage import read_table
 
-#: Bins of a set's profile, and counters of the frequency sketch.
-BINS = 32
-COUNTERS = 1 << 20
+def set_key(hashes: np.ndarray) -> tuple[bytes, int]:
+    """A key of a shingle set, and the number that names it in links."""
+    digest = xxhash.xxh3_128_digest(hashes.tobytes())
+    return digest, int.from_bytes(digest[:8], "little", signed=True)
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
+    """The size and key of each document's shingle set: doc_id, size, set_key, node."""
 
-
-def frequent_counters(docs: DataFrame, n: int) -> np.ndarray:
-    """Counters of very common shingles with their counts, as two rows; over all documents.
-
-    Shingles fall into a fixed number of counters. Each task reports only those
-    far above its average, so the result stays small at any size.
-    """
-
-    def count(batches):
-        total, docs_seen = np.zeros(COUNTERS, np.int32), 0
+    def describe(batches):
         for batch in batches:
-            texts = batch.column("text")
-            for i in range(0, len(texts), 200):
-                total += np.bincount(
-                    _counter(np.concatenate([shingles(t.as_py(), n) for t in texts[i : i + 200]])), minlength=COUNTERS
-                ).astype(np.int32)
-            docs_seen += len(texts)
-        top = np.flatnonzero(total >= max(8.0, 4 * total.mean(), docs_seen / 500))
-        yield pa.RecordBatch.from_arrays([pa.array(top), pa.array(total[top].astype(np.int64))], ["counter", "n"])
+            found = [shingles(text.as_py(), n) for text in batch.column("text")]
+            keys = [set_key(s) for s in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
+                 pa.array([k for k, _ in keys], pa.binary()), pa.array([k for _, k in keys], pa.int64())],
+                ["doc_id", "size", "set_key", "node"])
 
-    rows = (
-        docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-        .toPandas().sort_values("counter")
-    )
-    return rows[["counter", "n"]].to_numpy(np.int64).T
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        describe, "doc_id long, size long, set_key binary, node long")
 
 
-def shingle_sets(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each document's set: doc_id, size, set_key, node, its rarest shingles and its profile.
+class Parts:
+    """Keys of the parts into which sets are cut, such that sets that overlap enough share a key.
 
-    `rarest` holds as many shingles, common ones last, that any set which
-    overlaps enough must share at least one. `profile` counts shingles per bin,
-    up to 255.
+    Set sizes fall into bands so that two sets which overlap enough lie in the
+    same or in neighbouring bands. Each set is cut as for its own band and as for
+    the next one. A band's number of parts exceeds the shingles in which two of
+    its sets may differ by `spare`; a set with that many empty parts gives keys to
+    these as well, so no pair is missed.
     """
 
-    def describe(batches):
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.bands = [1]
+
+    def _band(self, k: int) -> tuple[int, int]:
+        while len(self.bands) < k + 2:
+            self.bands.append(self.bands[-1] * 100 // self.percent + 1)
+        largest = self.bands[k + 1] - 1
+        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
+        spare = 4 + math.ceil(3 * differ * math.exp(-self.bands[k] / (differ + 1)))
+        return differ + spare, spare
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(hashes):
+            return np.zeros(0, np.uint64)
+        while self.bands[-1] <= len(hashes):
+            self._band(len(self.bands))
+        own = bisect.bisect_right(self.bands, len(hashes)) - 1
+        spread = mixed(hashes)
+        return np.concatenate([self._cut(hashes, spread, *self._band(k)) for k in (own, own + 1)])
+
+    @staticmethod
+    def _cut(hashes: np.ndarray, spread: np.ndarray, parts: int, spare: int) -> np.ndarray:
+        part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = group_bounds(part)[:-1]
+        sums = np.add.reduceat(spread, starts)
+        names = part[starts]
+        if parts - len(names) >= spare:
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
+            names, sums = np.concatenate([names, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
+        return mixed(sums + mixed(names * np.uint64(0x10000001) + np.uint64(parts)))
+
+
+def possible_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between classes that share a part: a, b. Each goes to the smallest node with that part."""
+
+    def cut(batches):
+        parts, seen = Parts(percent), set()
         for batch in batches:
-            sizes, keys, nodes, rarest, profiles = [], [], [], [], []
-            for text in batch.column("text"):
-                found = shingles(text.as_py(), n)
-                sizes.append(len(found))
-                digest = xxhash.xxh3_128_digest(found.tobytes())
-                keys.append(digest)
-                nodes.append(int.from_bytes(digest[:8], "little", signed=True))
-                counter = _counter(found)
-                at = np.minimum(np.searchsorted(frequent[0], counter), max(frequent.shape[1] - 1, 0))
-                if frequent.shape[1]:
-                    weight = np.where(frequent[0][at] == counter, frequent[1][at], 0)
-                    order = np.argsort(weight, kind="stable")
-                else:
-                    order = np.arange(len(found))
-                needed = len(found) - math.ceil(percent * len(found) / 100) + 1 if len(found) else 0
-                rarest.append(found[order[:needed]].view(np.int64))
-                bins = np.bincount((found & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
-                profiles.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(nodes, pa.int64()), pa.array(rarest, pa.list_(pa.int64())), pa.array(profiles, pa.binary())],
-                ["doc_id", "size", "set_key", "node", "rarest", "profile"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, size long, set_key binary, node long, rarest array<long>, profile binary")
+            for i in range(0, len(batch), 500):
+                keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for text in batch.column("text")[i : i + 500]:
+                    found = shingles(text.as_py(), n)
+                    node = set_key(found)[1]
+                    if node not in seen:
+                        seen.add(node)
+                        keys.append(parts.keys(found))
+                        nodes.append(np.full(len(keys[-1]), node))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["part", "node"])
+
+    lowest = F.min("node").over(Window.partitionBy("part"))
+    return (
+        docs.select("text").mapInArrow(cut, "part long, node long").select("node", lowest.alias("low"))
+        .where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    )
 
 
 def spanning_links(sizes: np.ndarray, overlap_of, percent: int) -> list[tuple[int, int]]:
     """Links that keep rows connected which overlap enough, found without visiting all pairs.
 
-    `overlap_of(rows, others)` gives a matrix of (upper bounds of) overlaps. A
+    `overlap_of(rows, others)` gives a matrix of overlaps. A
     row that has been reached is never compared with another one that has.
     """
     links = []
@@ -130,44 +148,6 @@ def spanning_links(sizes: np.ndarray, overlap_of, percent: int) -> list[tuple[in
     return links
 
 
-def _possible_links(percent: int):
-    """For rows sorted by shingle: links that keep connected what may overlap enough."""
-
-    def bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        lower = np.minimum(a, b)
-        total = lower.sum(-1, dtype=np.int64)
-        return np.where((lower == 255).any(-1), np.iinfo(np.int32).max, total)  # a full bin may hold more
-
-    def link(batches):
-        for table in key_runs(batches, ["shingle"]):
-            starts = group_bounds(table.column("shingle").to_numpy())
-            counts = np.diff(starts)
-            if counts.max() < 2:
-                continue
-            node, size = table.column("node").to_numpy(), table.column("size").to_numpy()
-            held = table.column("profile").combine_chunks()
-            held = held.chunk(0) if isinstance(held, pa.ChunkedArray) else held
-            profile = np.frombuffer(held.buffers()[2], np.uint8)[held.offset * BINS :][: len(node) * BINS]
-            profile = profile.reshape(-1, BINS)
-            first = starts[:-1][counts == 2]
-            for i in range(0, len(first), 10_000):
-                a, b = first[i : i + 10_000], first[i : i + 10_000] + 1
-                overlap = np.minimum(bound(profile[a], profile[b]), np.minimum(size[a], size[b]))
-                good = 100 * overlap >= percent * (size[a] + size[b] - overlap)
-                yield pa.RecordBatch.from_arrays([pa.array(node[a[good]]), pa.array(node[b[good]])], ["a", "b"])
-            pairs = []
-            for g in np.flatnonzero(counts > 2):
-                rows = slice(starts[g], starts[g + 1])
-                own = profile[rows]
-                pairs += [(starts[g] + i, starts[g] + j) for i, j in spanning_links(
-                    size[rows], lambda x, y, own=own: np.stack([bound(own[i], own[y]) for i in x]), percent)]
-            if pairs:
-                at = np.array(pairs)
-                yield pa.RecordBatch.from_arrays([pa.array(node[at[:, 0]]), pa.array(node[at[:, 1]])], ["a", "b"])
-
-    return link
-
-
 def _true_links(percent: int):
     """For rows sorted by block: links that keep connected what does overlap enough, from the block's product."""
 
@@ -208,12 +188,7 @@ def _true_links(percent: int):
 
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shingles: int) -> DataFrame:
     """Links between classes whose shingle sets overlap enough."""
-    columns = classes.select(F.explode("rarest").alias("shingle"), "node", "size", "profile")
-    possible = (
-        columns.repartition("shingle").sortWithinPartitions("shingle")
-        .mapInArrow(_possible_links(percent), "a long, b long")
-    )
-    groups = connected_components(possible)
+    groups = connected_components(possible_links(docs, n, percent))
     members = groups.join(classes.select("node", "size", F.col("first_doc").alias("doc_id")), "node")
     weights = members.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).alias("stripes"))
     members = stored(members.select("component", "node", "doc_id").join(weights, "component"), "members")
@@ -221,7 +196,7 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shin
     def sets(batches):
         for batch in batches:
             found = [shingles(t.as_py(), n) for t in batch.column("text")]
-            keys = [int.from_bytes(xxhash.xxh3_128_digest(s.tobytes())[:8], "little", signed=True) for s in found]
+            keys = [set_key(s)[1] for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("component"), batch.column("stripes"), batch.column("node"),
                  pa.array([s.tobytes() for s in found], pa.binary())], ["component", "stripes", "node", "hashes"],
@@ -253,11 +228,10 @@ def overlap_groups(
     with their own text. A set that only rows without a doc_id have links with
     its copies alone.
     """
-    sets = stored(shingle_sets(docs, n, percent, frequent_counters(docs, n)), "shingle_sets")
+    sets = stored(shingle_sets(docs, n), "shingle_sets")
     classes = stored(
         sets.where("size > 0").groupBy("set_key", "node").agg(
-            F.min("doc_id").alias("first_doc"), F.first("size").alias("size"), F.first("rarest").alias("rarest"),
-            F.first("profile").alias("profile")), "classes")
+            F.min("doc_id").alias("first_doc"), F.max("size").alias("size")), "classes")
     groups = connected_components(_links(docs, classes, n, percent, block_shingles))
     grouped = classes.select("set_key", "node", "first_doc").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
