@@ -65,3 +65,13 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct hashes of a text's `n`-word runs, with A to Z in lower case."""
     words, _, _ = word_hashes((text or "").encode("utf-8", "replace").lower())
     return np.unique(run_hashes(words, n))
+
+
+def range_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of items from a start to an end (exclusive), whatever its length."""
+    powers = _powers_to(len(items) + 1)
+    inverse = np.full(len(items) + 1, pow(int(_BASE), -1, 2**64), np.uint64)
+    inverse[0] = 1
+    inverse = np.cumprod(inverse, dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(items * powers[: len(items)], dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

@@ -203,7 +203,7 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shin
             ).filter(pa.array(np.array(keys, np.int64) == batch.column("node").to_numpy()))
 
     rows = (
-        docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+        docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")  # grows with docs
         .select("component", "stripes", "node", "text")
         .mapInArrow(sets, "component long, stripes long, node long, hashes binary")
         .withColumn("stripe", F.pmod(F.xxhash64("node"), "stripes"))
