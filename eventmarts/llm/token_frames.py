@@ -32,17 +32,27 @@ WITH_CHECKSUMS = 0x80
 NO_ID = -(2**63)
 
 
+
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in printable)}
+
+
 class Encoder:
     """A tokenizer that remembers the ids of words it has seen.
 
     Byte-level vocabularies never join text across a space that a word follows,
-    so there each word with its space is encoded once. Other vocabularies encode
-    every text as a whole.
+    so there each word with its space is encoded once. Words of Latin letters,
+    which may end in a comma or full stop, go straight to the vocabulary's merge
+    rules. Other vocabularies encode every text as a whole.
     """
 
+    BYTE_LETTERS = _byte_letters()
+
     _loaded: dict[str, Encoder] = {}
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str, most_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -53,6 +63,8 @@ class Encoder:
             r'"type":\s*"ByteLevel"', r'"add_prefix_space":\s*false', r'"use_regex":\s*true'))
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
@@ -65,6 +77,22 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
+    def _learn(self, new: list[str]) -> None:
+        """Remember words that follow a space."""
+        words, others = self.words, []
+        for word in new:
+            stem = word[:-1] if word[-1:] in self.marks else word
+            if not stem.isalpha() or max(stem) >= "\u0250":
+                others.append(word)
+                continue
+            ids = words.get(stem)
+            if ids is None:
+                letters = (" " + stem).encode().decode("latin-1").translate(self.BYTE_LETTERS)
+                ids = words[stem] = np.array([t.id for t in self.model.tokenize(letters)], self.kind).tobytes()
+            if stem is not word:
+                words[word] = ids + self.marks[word[-1]]
+        words.update(zip(others, self._encode([" " + w for w in others])))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
         for text in texts:
@@ -81,7 +109,7 @@ class Encoder:
                 if len(words) > self.most_words:
                     words.clear()
                     new = list(set(rest))
-                words.update(zip(new, self._encode([" " + w for w in new])))
+                self._learn(new)
             yield b"".join([self._encode([first])[0], *map(words.__getitem__, rest)])
 
 
