@@ -103,7 +103,8 @@ def queue_documents(docs: DataFrame, weights: list[float], repeats: int, seed: i
 
 
 def _finish(earlier_copies: int) -> Column:
-    return (earlier_copies * F.col("source_size") + F.col("sent")) / F.col("target")
+    """When a document's next copy is sent; null if its source has no words."""
+    return F.try_divide(earlier_copies * F.col("source_size") + F.col("sent"), F.col("target"))
 
 
 def _copies(full_at: float, repeats: int) -> Column:
