@@ -32,7 +32,7 @@ _LOCAL_TIME = rf"\A(?:{_DAY_MONTHNAME_YY}|{_MONTH_DAY_YYYY})\z"
 # yyyyMMddHHmm (11-15) and yyyy/MM/dd HH:mm[:ss] (16-21).
 _REPORT_TIME = (
     r"\A(?:"
-    r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:([+-])(\d{2}):?(\d{2}))?)?"
+    r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:([+-])(\d{2})(?::?(\d{2}))?)?)?"
     r"|(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})"
     r"|(\d{4})/(\d{1,2})/(\d{1,2})\s+(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?"
     r")\z"
@@ -119,7 +119,7 @@ def with_utc_instant(df: DataFrame, text: str, out: str) -> DataFrame:
 
     'Z' and a final '+00' mean UTC. Accepted are ISO-8601 date and time
     (joined by 'T' or a space, seconds and fraction optional, optional
-    offset) or an ISO date alone, then 'yyyyMMddHHmm', 'yyyy/MM/dd HH:mm' and
+    offset in hours or hours and minutes) or an ISO date alone, then 'yyyyMMddHHmm', 'yyyy/MM/dd HH:mm' and
     'yyyy/MM/dd HH:mm:ss'. A time with an offset is converted to UTC; one
     without is taken as UTC. Anything else gives NULL.
     """

@@ -60,7 +60,7 @@ def write_raw_tables(spark: SparkSession, tables_dir: str, folder: str,
     The preliminary extract starts after the high-water mark of the stored
     confirmed table, so it is computed from compact Parquet.
     """
-    write_raw_confirmed(raw_confirmed(spark, tables_dir, params, provenance=True, materialize=False),
+    write_raw_confirmed(raw_confirmed(spark, tables_dir, params, provenance=True),
                         f"{folder}/raw_confirmed")
     confirmed = spark.read.parquet(f"{folder}/raw_confirmed")
     raw_preliminary(spark, tables_dir, confirmed, params).write.mode("overwrite").parquet(f"{folder}/raw_preliminary")

@@ -131,7 +131,7 @@ def year_coverage_job(spark: SparkSession, tables_dir: str, first_year: int = 19
 def load_raw_confirmed_job(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
     """Write the raw confirmed table and return its rows."""
     folder = new_run_folder(spark, "raw_confirmed")
-    write_raw_confirmed(P.raw_confirmed(spark, tables_dir, provenance=True, materialize=False),
+    write_raw_confirmed(P.raw_confirmed(spark, tables_dir, provenance=True),
                         f"{folder}/raw_confirmed", mode)
     return spark.read.parquet(f"{folder}/raw_confirmed").select(*RAW_CONFIRMED_COLUMNS)
 
@@ -217,7 +217,7 @@ def refresh_recent_confirmed(details: DataFrame, revisions: DataFrame, raw_path:
     files = [r["file_name"] for r in plan if r["file_name"]]
     rows = load_raw_confirmed(details.where(F.col("file_name").isin(*files)), newest_only=False, provenance=True)
     write_raw_confirmed(rows, raw_path, mode="append")
-    appended = spark.read.parquet(raw_path).where(F.col("file_name").isin(*files)).groupBy("file_name").count()
+    appended = rows.groupBy("file_name").count()  # of this run, not of earlier appends
     return (
         spark.createDataFrame(plan, "year int, file_name string, status string")
         .join(appended, "file_name", "left")

@@ -20,7 +20,7 @@ from eventmarts.sources.preliminary import (
     incremental_report_extract,
     load_raw_preliminary,
 )
-from eventmarts.storage import checkpointed, read_table
+from eventmarts.storage import read_table
 
 
 @dataclass(frozen=True)
@@ -48,15 +48,14 @@ def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_confirmed(spark: SparkSession, tables_dir: str, params: BuildParameters = DEFAULTS,
-                  provenance: bool = False, materialize: bool = True) -> DataFrame:
-    """The raw confirmed rows, checkpointed by default.
+                  provenance: bool = False) -> DataFrame:
+    """The raw confirmed rows, as a lazy plan.
 
     The fact reads them three times (rows, extraction high-water mark and
-    admission cutoff); checkpointing parses the archive once and leaves a
-    compact in-scope table for the three readers.
+    admission cutoff). Each reader scans only the tornado rows and only the
+    columns it needs, so an answer never pays for narratives it does not show.
     """
-    rows = load_raw_confirmed(details(spark, tables_dir), params.as_of_year, provenance=provenance)
-    return checkpointed(rows) if materialize else rows
+    return load_raw_confirmed(details(spark, tables_dir), params.as_of_year, provenance=provenance)
 
 
 def extracted_reports(spark: SparkSession, tables_dir: str, confirmed: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventmarts import config
 from eventmarts.publish.shards import ShardBudgetExceeded, write_coverage_index, write_year_shards
+from eventmarts.quality.report import CHECK_NAMES
 from eventmarts.storage import FileSystem
 
 RELEASE_SCHEMA = "status string, version string, shard_count int, event_count bigint, failed_checks array<string>"
@@ -32,25 +33,14 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/versions/{max(markers).split('__', 1)[1]}"
 
 
-def gated_publish(fact: DataFrame, quality_report: DataFrame, folder: str,
-                  max_bytes: int | None = config.MAX_SHARD_BYTES,
-                  generated_at: str = config.GENERATED_AT) -> DataFrame:
-    """Publish shards and index from a fully checked fact, switching versions atomically.
-
-    Checks are read first; when any fails, or a shard is over budget,
-    nothing becomes current and the result is 'refused'.
-    """
+def publish_version(fact: DataFrame, folder: str, max_bytes: int | None = config.MAX_SHARD_BYTES,
+                    generated_at: str = config.GENERATED_AT) -> DataFrame:
+    """Write shards and index as a new version and make it current, without any check of the data."""
     spark = fact.sparkSession
-    failed = sorted(r["check_name"] for r in quality_report.where(F.col("status") != "pass").collect())
-    if failed:
-        return spark.createDataFrame([("refused", None, 0, 0, failed)], RELEASE_SCHEMA)
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
     target = f"{folder}/versions/{version}"
-    try:
-        shards = write_year_shards(fact, target, max_bytes)
-    except ShardBudgetExceeded:
-        return spark.createDataFrame([("refused", None, 0, 0, ["write_year_shards"])], RELEASE_SCHEMA)
+    shards = write_year_shards(fact, target, max_bytes)
     write_coverage_index(fact, target, generated_at)
     totals = shards.agg(F.count(F.lit(1)).alias("n"), F.sum("event_count").alias("e")).collect()[0]
     fs = FileSystem(spark, folder)
@@ -61,16 +51,39 @@ def gated_publish(fact: DataFrame, quality_report: DataFrame, folder: str,
     )
 
 
+def gated_publish(fact: DataFrame, quality_report: DataFrame, folder: str,
+                  max_bytes: int | None = config.MAX_SHARD_BYTES,
+                  generated_at: str = config.GENERATED_AT) -> DataFrame:
+    """Publish shards and index from a fully checked fact, switching versions atomically.
+
+    The report must hold every declared check, and each must have passed; a
+    missing one counts as failed. Otherwise, or when an event is over the shard
+    budget, nothing becomes current and the result is 'refused'.
+    """
+    spark = fact.sparkSession
+    passed = {r["check_name"] for r in quality_report.where("status = 'pass'").collect()}
+    broken = {r["check_name"] for r in quality_report.where("not status <=> 'pass'").collect()}
+    failed = sorted(broken | (set(CHECK_NAMES) - passed))
+    if not failed:
+        try:
+            return publish_version(fact, folder, max_bytes, generated_at)
+        except ShardBudgetExceeded:
+            pass  # the result says that nothing was published
+    return spark.createDataFrame([("refused", None, 0, 0, failed)], RELEASE_SCHEMA)
+
+
 def audit_publication(spark: SparkSession, folder: str, max_bytes: int = config.MAX_SHARD_BYTES) -> DataFrame:
     """Read the current publication back and list every structural problem.
 
     One row per problem (rule, file, event_key); an empty result passes.
-    Each document is read whole, which the shard budget keeps small.
+    Each document is read whole, which the shard budget keeps small;
+    publications without a budget are read line by line.
     """
     schema = "rule string, file string, event_key string"
     version = current_version(spark, folder)
     if version is None:
-        return spark.createDataFrame([("no_shards", None, None), ("index_keys", None, None)], schema)
+        rules = ("index_version", "index_keys", "no_shards", "no_events")
+        return spark.createDataFrame([(rule, None, None) for rule in rules], schema)
     index = spark.read.text(f"{version}/index.json", wholetext=True).select(
         F.json_object_keys("value").alias("keys"),
         F.get_json_object("value", "$.schemaVersion").alias("version"),
@@ -87,27 +100,34 @@ def audit_publication(spark: SparkSession, folder: str, max_bytes: int = config.
         ))).alias("rule"),
         *no_row,
     )
-    if not [n for n in fs.list_names(f"{version}/events") if n.endswith(".json")]:
-        missing = spark.createDataFrame([("no_shards", None, None), ("no_events", None, None)], schema)
-        return index_rules.unionByName(missing)
-    shard_files = spark.read.text(f"{version}/events/*.json", wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("size"),
-        F.get_json_object("value", "$.schemaVersion").alias("version"),
-        F.from_json("value", "events array<struct<eventKey:string,occurredAt:string>>").alias("doc"),
-    )
-    events = shard_files.select("file", F.explode("doc.events").alias("e"))
-    shard_rules = shard_files.select(
-        F.explode(F.array_compact(F.array(
-            F.when(F.col("size") > max_bytes, F.lit("shard_size")),
-            F.when(~F.col("version").eqNullSafe(config.SCHEMA_VERSION), F.lit("shard_version")),
-        ))).alias("rule"),
-        "file", F.lit(None).cast("string").alias("event_key"),
-    )
+    names = fs.list_names(f"{version}/events")
+    event_schema = "eventKey string, occurredAt string"
+    if any(n.endswith(".json") for n in names):
+        shard_files = spark.read.text(f"{version}/events/*.json", wholetext=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("size"),
+            F.get_json_object("value", "$.schemaVersion").alias("version"),
+            F.from_json("value", f"events array<struct<{event_schema.replace(' string', ':string')}>>").alias("doc"),
+        )
+        events = shard_files.select("file", F.explode("doc.events").alias("e"))
+        shard_rules = shard_files.select(
+            F.explode(F.array_compact(F.array(
+                F.when(F.col("size") > max_bytes, F.lit("shard_size")),
+                F.when(~F.col("version").eqNullSafe(config.SCHEMA_VERSION), F.lit("shard_version")),
+            ))).alias("rule"),
+            "file", F.lit(None).cast("string").alias("event_key"),
+        )
+    elif any(n.startswith("year=") for n in names):  # JSON Lines: no envelopes and no budget
+        events = spark.read.text(f"{version}/events").select(
+            F.col("_metadata.file_path").alias("file"), F.from_json("value", event_schema).alias("e"))
+        shard_rules = spark.createDataFrame([], schema)
+    else:
+        events = spark.createDataFrame([], f"file string, e struct<{event_schema.replace(' string', ':string')}>")
+        shard_rules = spark.createDataFrame([("no_shards", None, None)], schema)
     event_rules = events.select(
         F.explode(F.array_compact(F.array(
             F.when(F.coalesce(F.col("e.eventKey"), F.lit("")) == "", F.lit("event_key")),
-            F.when(~F.coalesce(F.col("e.occurredAt").rlike(r"[+-]\d{2}:\d{2}\z"), F.lit(False)), F.lit("offset")),
+            F.when(~F.coalesce(F.col("e.occurredAt").rlike(r"(Z|[+-]\d{2}:\d{2})\z"), F.lit(False)), F.lit("offset")),
         ))).alias("rule"),
         "file", F.col("e.eventKey").alias("event_key"),
     )
@@ -117,7 +137,7 @@ def audit_publication(spark: SparkSession, folder: str, max_bytes: int = config.
     ).agg(F.sum("m")).scalar()
     whole = spark.range(1).select(
         F.explode(F.array_compact(F.array(
-            F.when(event_total == 0, F.lit("no_events")),
+            F.when(F.coalesce(index_total, F.lit(0)) == 0, F.lit("no_events")),
             F.when(~event_total.eqNullSafe(index_total), F.lit("index_counts")),
         ))).alias("rule"),
         *no_row,

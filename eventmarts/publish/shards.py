@@ -1,9 +1,10 @@
 """Year shards and the coverage index.
 
-A shard is one compact JSON document per local year. Its size is summed
-from the records before anything is gathered, so the byte budget also
-bounds the memory of the one task that assembles a year; without a budget
-each year is written as ordered JSON Lines by many tasks instead.
+A shard is a compact JSON document of one local year's events. Sizes are
+summed from the records before anything is gathered, and a year over the byte
+budget becomes several documents, so the budget also bounds the memory of the
+task that assembles one. Without a budget each year is written as ordered JSON
+Lines by many tasks instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmarts import config
 from eventmarts.functions import format_event_time, instant_micros
+from eventmarts.operators.ordering import number_within_groups
 from eventmarts.publish.payloads import payload_columns, payload_json
 from eventmarts.storage import FileSystem
 
@@ -20,7 +22,7 @@ ENVELOPE_FIXED = len('{"schemaVersion":"2.0","year":,"events":[]}')
 
 
 class ShardBudgetExceeded(ValueError):
-    """A year's document would be larger than the byte budget."""
+    """A single event is larger than the byte budget of a document."""
 
 
 def _year() -> Column:
@@ -36,34 +38,35 @@ def _publication_key() -> list[Column]:
     ]
 
 
-def shard_sizes(fact: DataFrame) -> DataFrame:
-    """year, event_count and the byte size each year's document will have.
+def year_sizes(fact: DataFrame) -> DataFrame:
+    """year, event_count, and the bytes of all its records and of the longest one.
 
-    Records are ASCII (non-ASCII is escaped), so characters are bytes. The
-    envelope adds the fixed keys, the year's digits and one comma between
-    records.
+    Records are ASCII (non-ASCII is escaped), so characters are bytes.
     """
     json_len = F.length(payload_json())
-    rows = fact.select(_year().alias("year"), *payload_columns())
-    return (
-        rows.groupBy("year")
-        .agg(F.count(F.lit(1)).alias("event_count"), F.sum(json_len).alias("record_bytes"))
-        .select(
-            "year", "event_count",
-            (F.col("record_bytes") + F.col("event_count") - 1 + ENVELOPE_FIXED
-             + F.length(F.coalesce(F.col("year").cast("string"), F.lit("null")))).cast("long").alias("shard_bytes"),
-        )
-    )
+    return fact.select(_year().alias("year"), *payload_columns()).groupBy("year").agg(
+        F.count(F.lit(1)).alias("event_count"), F.sum(json_len).alias("record_bytes"), F.max(json_len).alias("longest"))
+
 
+def year_documents(fact: DataFrame, split: dict[int | None, int] | None = None) -> DataFrame:
+    """(year, part, document): events in publication order inside envelopes.
 
-def year_documents(fact: DataFrame) -> DataFrame:
-    """(year, document): each year's events in publication order inside the envelope."""
+    A year is one document, unless `split` names how many events each document
+    of the year may hold; these are numbered from 1.
+    """
     rows = fact.select(_year().alias("year"), *_publication_key(), *payload_columns())
-    keyed = rows.select("year", F.struct("k0", "k1", "k2", payload_json().alias("json")).alias("r"))
-    gathered = keyed.groupBy("year").agg(F.sort_array(F.collect_list("r")).alias("records"))
+    part = F.lit(1)
+    if split:
+        spark = fact.sparkSession
+        limits = spark.createDataFrame(list(split.items()), "_year int, _limit long")
+        rows = number_within_groups(rows, "year", [F.col("k0"), F.col("k1"), F.col("k2")])
+        rows = rows.join(F.broadcast(limits), F.col("year").eqNullSafe(F.col("_year")), "left")
+        part = F.coalesce(F.floor((F.col("position") - 1) / F.col("_limit")) + 1, F.lit(1)).cast("int")
+    keyed = rows.select("year", part.alias("part"), F.struct("k0", "k1", "k2", payload_json().alias("json")).alias("r"))
+    gathered = keyed.groupBy("year", "part").agg(F.sort_array(F.collect_list("r")).alias("records"))
     year_text = F.coalesce(F.col("year").cast("string"), F.lit("null"))
     return gathered.select(
-        "year",
+        "year", "part",
         F.concat(
             F.lit(f'{{"schemaVersion":"{config.SCHEMA_VERSION}","year":'), year_text, F.lit(',"events":['),
             F.array_join(F.transform("records", lambda r: r["json"]), ","),
@@ -73,32 +76,53 @@ def year_documents(fact: DataFrame) -> DataFrame:
 
 
 def write_year_shards(fact: DataFrame, folder: str, max_bytes: int | None = config.MAX_SHARD_BYTES) -> DataFrame:
-    """Write events/<year>.json under `folder` and return (year, event_count, shard_bytes).
-
-    Sizes are checked first: when any year is over `max_bytes` nothing is
-    written and ShardBudgetExceeded is raised. With `max_bytes=None` each
-    year is written as ordered JSON Lines under events/year=<year>/ instead.
+    """Write each year's events under `folder`/events and return (year, event_count, shard_bytes).
+
+    A year within `max_bytes` is one document, <year>.json. A larger one is cut
+    into consecutive documents <year>.json, <year>-2.json and so on, each within
+    the budget. Only an event that is over it alone raises ShardBudgetExceeded,
+    before anything is written. With `max_bytes=None` each year is written as
+    ordered JSON Lines under events/year=<year>/ instead. `shard_bytes` is the
+    size of the year's files.
     """
     spark = fact.sparkSession
-    sizes = shard_sizes(fact)
+    fs = FileSystem(spark, folder)
+    per_year = year_sizes(fact).collect()  # one small row per year
+    written: dict[int | None, int] = {}
     if max_bytes is None:
         _write_json_lines(fact, f"{folder}/events")
-        return sizes
-    per_year = sizes.collect()  # one small row per year
-    over = sorted((r["year"], r["shard_bytes"]) for r in per_year if r["shard_bytes"] > max_bytes)
-    if over:
-        raise ShardBudgetExceeded(f"shards over {max_bytes} bytes: {over}")
-    staging = f"{folder}/_staging_events"
-    year_documents(fact).write.mode("error").partitionBy("year").text(staging)
-    fs = FileSystem(spark, folder)
-    fs.mkdirs(f"{folder}/events")
-    for row in per_year:
-        year_dir = f"{staging}/year={'__HIVE_DEFAULT_PARTITION__' if row['year'] is None else row['year']}"
-        parts = [n for n in fs.list_names(year_dir) if n.startswith("part-")]
-        name = "null" if row["year"] is None else str(row["year"])
-        fs.rename(f"{year_dir}/{parts[0]}", f"{folder}/events/{name}.json")
-    fs.delete_own(staging)
-    return spark.createDataFrame(per_year, sizes.schema)
+        for row in per_year:
+            year_dir = f"{folder}/events/{_year_folder(row['year'])}"
+            written[row["year"]] = sum(fs.size(f"{year_dir}/{n}") for n in fs.list_names(year_dir) if n.startswith("part-"))
+    else:
+        split = {}
+        for row in per_year:
+            room = max_bytes - ENVELOPE_FIXED - len(str(row["year"] or "null")) - len("\n")
+            if row["longest"] > room:
+                raise ShardBudgetExceeded(f"an event of {row['year']} needs more than {max_bytes} bytes")
+            if row["record_bytes"] + row["event_count"] - 1 > room:
+                split[row["year"]] = (room + 1) // (row["longest"] + 1)
+        staging = f"{folder}/_staging_events"
+        year_documents(fact, split).write.mode("error").partitionBy("year", "part").text(staging)
+        fs.mkdirs(f"{folder}/events")
+        for row in per_year:
+            year_dir = f"{staging}/{_year_folder(row['year'])}"
+            written[row["year"]] = 0
+            for part_dir in fs.list_names(year_dir):
+                part = int(part_dir.split("=")[1])
+                source = next(n for n in fs.list_names(f"{year_dir}/{part_dir}") if n.startswith("part-"))
+                target = f"{folder}/events/{row['year'] or 'null'}{'' if part == 1 else f'-{part}'}.json"
+                if not fs.rename(f"{year_dir}/{part_dir}/{source}", target):
+                    raise OSError(f"cannot move a document to {target}")
+                written[row["year"]] += fs.size(target)
+        fs.delete_own(staging)
+    return spark.createDataFrame(
+        [(r["year"], r["event_count"], written[r["year"]]) for r in per_year],
+        "year int, event_count long, shard_bytes long")
+
+
+def _year_folder(year: int | None) -> str:
+    return f"year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
 def _write_json_lines(fact: DataFrame, folder: str) -> None:
@@ -178,6 +202,7 @@ def write_coverage_index(fact: DataFrame, folder: str, generated_at: str = confi
     ).coalesce(1).write.mode("error").text(staging)
     fs = FileSystem(spark, folder)
     part = [n for n in fs.list_names(staging) if n.startswith("part-")][0]
-    fs.rename(f"{staging}/{part}", f"{folder}/index.json")
+    if not fs.rename(f"{staging}/{part}", f"{folder}/index.json"):
+        raise OSError(f"cannot move the index to {folder}/index.json")
     fs.delete_own(staging)
     return spark.createDataFrame([row], index.schema)

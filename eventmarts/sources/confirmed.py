@@ -40,6 +40,7 @@ def load_raw_confirmed(details: DataFrame, as_of_year: int = config.AS_OF_YEAR,
     the archive `file_name` and its `data_year` are kept as well.
     """
     rows = newest_revision_rows(details) if newest_only else details
+    rows = rows.where(F.col("event_type") == config.CONFIRMED_EVENT_TYPE)  # on the raw text, so the scan skips the rest
     cleaned = rows.select(*[blank_to_null(c).alias(c) for c in DETAIL_COLUMNS])
     scoped = filter_confirmed_scope(cleaned)
     parsed = with_local_time_text(scoped, "begin_date_time", "cz_timezone", "occurred_at", as_of_year)

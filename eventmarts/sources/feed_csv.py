@@ -19,14 +19,15 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"
 
 
 def feed_headers(spark: SparkSession, paths: list[str], parallelism: int = 16) -> dict[str, tuple[str, ...]]:
-    """Header names of every file.
+    """Header names of every file, as written: names that differ only by case stay apart.
 
     Each probe reads only the first record of one file, so it costs a few
     kilobytes however large the file is; probes run concurrently as small
     Spark jobs from a bounded thread pool.
     """
     def header(path: str) -> tuple[str, ...]:
-        return tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns)
+        first = spark.read.options(**CSV_OPTIONS).option("header", "false").csv(path).first()
+        return tuple(name or "" for name in first or ())
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return dict(zip(paths, pool.map(header, paths)))

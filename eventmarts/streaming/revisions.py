@@ -1,11 +1,12 @@
 """Keep the raw confirmed table current as archive revisions land.
 
-Each landed archive file is merged by data year. Rows are stored per
-(data_year, file_name) with dynamic partition overwrite, so replaying a
-file rewrites the same folder; a revision log then records the file. The
-current table is the rows of the greatest logged file of each year, so a
-newer revision replaces its year in one step (the log append), an older or
-equal one changes nothing, and arrival order does not matter.
+Each landed archive file is merged by data year. A large file may arrive as
+several part files in different batches, so rows are stored per (data_year,
+file_name, batch) with dynamic partition overwrite: replaying a batch rewrites
+the same folder, and later parts add to earlier ones. A revision log records
+the file. The current table is the rows of the greatest logged file of each
+year, so a newer revision replaces its year in one step (the log append), an
+older one changes nothing, and arrival order does not matter.
 """
 
 from __future__ import annotations
@@ -30,23 +31,23 @@ def loaded_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(log).groupBy("data_year").agg(F.max("file_name").alias("file_name"))
 
 
-def merge_batch(batch: DataFrame, folder: str, as_of_year: int = config.AS_OF_YEAR) -> None:
-    """Merge the archive files of one batch into the raw table by data year."""
+def merge_batch(batch: DataFrame, folder: str, batch_id: int, as_of_year: int = config.AS_OF_YEAR) -> None:
+    """Merge the archive files, or parts of them, in one batch into the raw table by data year."""
     spark = batch.sparkSession
     files = batch.select("file_name").distinct().select(data_year_of("file_name").alias("data_year"), "file_name")
     newest = files.groupBy("data_year").agg(F.max("file_name").alias("file_name"))
     current = loaded_revisions(spark, folder).withColumnRenamed("file_name", "loaded")
     newer = [
         r["file_name"] for r in newest.join(current, "data_year", "left")
-        .where(F.col("loaded").isNull() | (F.col("file_name") > F.col("loaded"))).collect()
+        .where(F.col("loaded").isNull() | (F.col("file_name") >= F.col("loaded"))).collect()
     ]  # at most one row per data year
     if not newer:
         return
     rows = load_raw_confirmed(batch.where(F.col("file_name").isin(*newer)), as_of_year,
-                              newest_only=False, provenance=True)
+                              newest_only=False, provenance=True).withColumn("batch", F.lit(batch_id))
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("data_year", "file_name").parquet(f"{folder}/rows")
+        .partitionBy("data_year", "file_name", "batch").parquet(f"{folder}/rows")
     )
     spark.createDataFrame([(f,) for f in newer], "file_name string").select(
         data_year_of("file_name").alias("data_year"), "file_name",
@@ -56,8 +57,9 @@ def merge_batch(batch: DataFrame, folder: str, as_of_year: int = config.AS_OF_YE
 def current_raw_confirmed(spark: SparkSession, folder: str) -> DataFrame:
     """The raw confirmed rows of each year's newest merged revision."""
     if not FileSystem(spark, folder).exists(f"{folder}/rows"):
-        return spark.createDataFrame([], "event_id string, data_year int, file_name string")
-    rows = spark.read.parquet(f"{folder}/rows")
+        empty = spark.createDataFrame([], DETAILS_SCHEMA)
+        return load_raw_confirmed(empty, newest_only=False, provenance=True)
+    rows = spark.read.parquet(f"{folder}/rows").drop("batch")
     return rows.join(F.broadcast(loaded_revisions(spark, folder)), ["data_year", "file_name"], "left_semi")
 
 
@@ -67,7 +69,7 @@ def merge_confirmed_revisions(spark: SparkSession, landing: str, folder: str,
     stream = spark.readStream.schema(DETAILS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         landing)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, folder))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, folder, batch_id))
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -49,7 +49,7 @@ def test_recent_years_are_appended_once(spark, sf001, scratch):
     newest = listings.orderBy(F.desc("fetched_at"), F.desc("listing_id")).first().listing_id
     revisions = archive.latest_file_revisions(listings.where(F.col("listing_id") == newest))
     raw_path = f"{scratch}/raw"
-    base = P.raw_confirmed(spark, sf001, provenance=True, materialize=False).where("data_year <= 2024")
+    base = P.raw_confirmed(spark, sf001, provenance=True).where("data_year <= 2024")
     base.write.partitionBy("data_year").parquet(raw_path)
     report = {r.year: r for r in ingest.refresh_recent_confirmed(details, revisions, raw_path, 2025).collect()}
     stored = spark.read.parquet(raw_path)

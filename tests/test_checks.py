@@ -97,7 +97,7 @@ def test_coverage_and_extract_parameters(spark, small):
 
 def test_extract_falls_back_without_confirmed_rows(spark, small):
     scoped = filter_preliminary_scope(P.reports(spark, small), keep_time=True)
-    empty = P.raw_confirmed(spark, small, materialize=False).limit(0)
+    empty = P.raw_confirmed(spark, small).limit(0)
     lines = incremental_report_extract(scoped, empty)
     in_year = scoped.where((F.col("valid_utc") >= F.lit("2026-01-01").cast("timestamp_ntz"))
                            & (F.col("valid_utc") < F.lit("2027-01-01").cast("timestamp_ntz")))

@@ -5,15 +5,18 @@ from __future__ import annotations
 import gzip
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventmarts import config
+from eventmarts.plans import ingest
 from eventmarts.plans import pipeline as P
 from eventmarts.plans.build import build_marts
-from eventmarts.publish.release import audit_publication, current_version, gated_publish
+from eventmarts.publish.release import audit_publication, current_version, gated_publish, publish_version
 from eventmarts.publish.shards import ShardBudgetExceeded, write_coverage_index, write_year_shards
+from eventmarts.quality.report import CHECK_NAMES
 from eventmarts.sources import baseline
 from eventmarts.sources.feed_csv import scan_feed_csv
 
@@ -38,6 +41,22 @@ def test_feed_csv_binds_by_header(spark, scratch):
     assert rows["v0"].event_narrative == "v19" and rows["v0"].state == "v2"
 
 
+def test_feed_csv_prefers_upper_case_headers(spark, scratch):
+    # Made-up rows: both spellings of one header in one file.
+    path = os.path.join(scratch, "both.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("event_id,EVENT_ID,state\nlower,upper,ALABAMA\n")
+    row = scan_feed_csv(spark, [path]).first()
+    assert (row.event_id, row.state, row.event_type) == ("upper", "ALABAMA", None)
+
+
+def test_feed_csv_gives_back_what_was_written(spark, odd):
+    columns = config.FEED_COLUMNS
+    stored = P.details(spark, odd).select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
+    found = ingest.scan_feed_csv_job(spark, odd).select(*columns)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
+
+
 def test_baseline_append_refuses_overlap(spark, sf001, small, scratch):
     with pytest.raises(baseline.BaselineError):  # the smallest tables lack some archive years
         baseline.build_confirmed_baseline(P.details(spark, small), f"{scratch}/gaps", 1950, 2024)
@@ -63,9 +82,8 @@ def test_shards_and_index_read_back(spark, small, scratch):
     total = 0
     for year, row in sizes.items():
         path = f"{scratch}/events/{'null' if year is None else year}.json"
-        text = open(path, encoding="ascii").read().rstrip("\n")
-        assert len(text.encode()) == row.shard_bytes
-        doc = json.loads(text)
+        assert os.path.getsize(path) == row.shard_bytes
+        doc = json.load(open(path, encoding="ascii"))
         assert doc["schemaVersion"] == "2.0" and doc["year"] == year
         assert len(doc["events"]) == row.event_count
         assert len(doc["events"][0]) == 31
@@ -73,28 +91,86 @@ def test_shards_and_index_read_back(spark, small, scratch):
     assert total == fact.count()
     assert [e["count"] for e in json.load(open(f"{scratch}/index.json"))["eventYearIndex"]] == \
         [e["count"] for e in index.eventYearIndex]
-    with pytest.raises(ShardBudgetExceeded):
+    with pytest.raises(ShardBudgetExceeded):  # a single event needs more
         write_year_shards(fact, f"{scratch}/tight", max_bytes=1000)
     assert not os.path.exists(f"{scratch}/tight/events")
 
 
+def test_large_years_become_consecutive_documents(spark, small, scratch):
+    fact = P.event_fact(spark, small)
+    whole = {r.year: r for r in write_year_shards(fact, f"{scratch}/whole").collect()}
+    budget = 12_000
+    cut = {r.year: r for r in write_year_shards(fact, f"{scratch}/cut", budget).collect()}
+    several = 0
+    for year, row in whole.items():
+        name = "null" if year is None else str(year)
+        paths = [f"{scratch}/cut/events/{name}.json"]
+        while os.path.exists(f"{scratch}/cut/events/{name}-{len(paths) + 1}.json"):
+            paths.append(f"{scratch}/cut/events/{name}-{len(paths) + 1}.json")
+        several += len(paths) > 1
+        assert all(os.path.getsize(p) <= budget for p in paths)
+        assert sum(map(os.path.getsize, paths)) == cut[year].shard_bytes
+        events = [e["eventKey"] for p in paths for e in json.load(open(p))["events"]]
+        assert events == [e["eventKey"] for e in json.load(open(f"{scratch}/whole/events/{name}.json"))["events"]]
+        assert (len(paths) > 1) == (row.shard_bytes > budget)
+    assert several
+
+
+REPORT = "check_name string, violation_count bigint, status string"
+
+
 def test_gate_refusal_keeps_previous_version(spark, small, scratch):
     build = build_marts(spark, small, f"{scratch}/build")
     publication = f"{scratch}/publication"
-    passing = spark.createDataFrame([("check_unique", 0, "pass")], "check_name string, violation_count bigint, "
-                                                                   "status string")
+    passing = spark.createDataFrame([(name, 0, "pass") for name in CHECK_NAMES], REPORT)
     first = gated_publish(build.tables.fact, passing, publication).collect()[0]
     assert first.status == "published" and first.event_count == build.tables.fact.count()
     # A made-up failing report: two checks found violations.
-    failing = spark.createDataFrame([("check_unique", 3, "fail"), ("check_cutoff", 0, "pass"),
-                                     ("check_not_null", 2, "fail")],
-                                    "check_name string, violation_count bigint, status string")
+    bad = {"check_unique": 3, "check_not_null": 2}
+    failing = spark.createDataFrame(
+        [(name, bad.get(name, 0), "fail" if name in bad else "pass") for name in CHECK_NAMES], REPORT)
     refused = gated_publish(build.tables.fact, failing, publication).collect()[0]
     assert refused.status == "refused" and refused.shard_count == 0 and refused.version is None
     assert refused.failed_checks == ["check_not_null", "check_unique"]
+    for incomplete in (passing.limit(0), passing.where("check_name <> 'check_grain'")):
+        refused = gated_publish(build.tables.fact, incomplete, publication).collect()[0]
+        assert refused.status == "refused" and "check_grain" in refused.failed_checks
     assert current_version(spark, publication).endswith(first.version)
-    problems = {r.rule for r in audit_publication(spark, publication).collect()}
-    assert problems <= {"offset"}
+
+
+def test_audit_finds_each_fault(spark, small, scratch):
+    def audit(folder, **options):
+        return Counter(r.rule for r in audit_publication(spark, folder, **options).collect())
+
+    fact = P.event_fact(spark, small)
+    untimed = fact.where("occurred_at is null").count()
+    expected = {"offset": untimed} if untimed else {}
+    assert set(audit(f"{scratch}/nothing")) == {"index_version", "index_keys", "no_shards", "no_events"}
+    for budget in (config.MAX_SHARD_BYTES, None):
+        publish_version(fact, f"{scratch}/{budget}", budget)
+        assert audit(f"{scratch}/{budget}") == expected
+    folder = f"{scratch}/{config.MAX_SHARD_BYTES}"
+    assert audit(folder, max_bytes=3000)["shard_size"] > 0
+    version = current_version(spark, folder)
+    # Deliberately corrupted documents: a wrong version, a lost key and a lost offset, then a wrong index.
+    path = next(f"{version}/events/{n}" for n in sorted(os.listdir(f"{version}/events")) if n[0] == "2" and n.endswith("json"))
+    shard = json.load(open(path))
+    shard["schemaVersion"] = "1.0"
+    shard["events"][0] |= {"eventKey": "", "occurredAt": "2020-01-01T00:00:00"}
+    index = json.load(open(f"{version}/index.json"))
+    index["schemaVersion"] = "1.0"
+    index["eventYearIndex"][0]["count"] += 1
+    del index["sourceMode"]
+    for target, document in ((path, shard), (f"{version}/index.json", index)):
+        with open(target, "w") as file:
+            json.dump(document, file)
+        checksum = os.path.join(os.path.dirname(target), f".{os.path.basename(target)}.crc")
+        if os.path.exists(checksum):
+            with open(checksum, "wb") as file:  # an empty checksum file is ignored
+                file.write(b"")
+    found = audit(folder)
+    assert found.pop("offset") == untimed + 1
+    assert found == {"shard_version": 1, "event_key": 1, "index_version": 1, "index_keys": 1, "index_counts": 1}
 
 
 def test_unbudgeted_shards_are_ordered_json_lines(spark, small, scratch):

@@ -29,3 +29,10 @@ def test_scans_prune_columns_and_dedup_shuffles_once(spark, small):
     assert "Expand" not in seasonal and "Generate explode" in seasonal
     listing = plan_of(ingest.normalize_ratings_job(spark, small))
     assert "ReadSchema: struct<tor_f_scale:string>" in listing
+
+
+def test_confirmed_answers_read_only_what_they_need(spark, small):
+    annual = plan_of(R.annual_counts(P.event_fact(spark, small)))
+    scans = [line for line in annual.splitlines() if "FileScan parquet" in line and "tor_f_scale" in line]
+    assert scans and all("EqualTo(event_type,Tornado)" in line for line in scans)
+    assert "event_narrative" not in annual

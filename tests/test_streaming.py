@@ -42,7 +42,7 @@ def test_revision_merge_is_order_independent(spark, small, scratch):
     merge_confirmed_revisions(spark, landing, state, max_files_per_trigger=1)
     land(details, landing, F.col("file_name").isin(*files[half:]))
     merged = merge_confirmed_revisions(spark, landing, state, max_files_per_trigger=1)
-    raw = P.raw_confirmed(spark, small, provenance=True, materialize=False)
+    raw = P.raw_confirmed(spark, small, provenance=True)
     cols = ["event_id", "state", "occurred_at", "property_damage_usd", "crop_damage_usd", "data_year", "file_name"]
     assert sorted(map(tuple, merged.select(*cols).collect()), key=repr) == sorted(
         map(tuple, raw.select(*cols).collect()), key=repr)
@@ -62,3 +62,37 @@ def test_stream_fact_drops_reports_a_newer_cutoff_passes(spark, small, scratch):
     kept = [r.occurred_at_utc for r in later.collect()]
     assert kept and min(kept) > dt.datetime(2026, 7, 1)
     assert len(kept) == batch.where(F.col("occurred_at_utc") > F.lit("2026-07-01").cast("timestamp_ntz")).count()
+
+
+def test_parts_of_an_archive_file_may_arrive_apart(spark, small, scratch):
+    details = P.details(spark, small)
+    landing, state = f"{scratch}/archive", f"{scratch}/merged"
+    part = F.pmod(F.xxhash64("event_id", "begin_date_time"), F.lit(3))
+    for i in (2, 0):
+        land(details, landing, part == i)
+    merge_confirmed_revisions(spark, landing, state, max_files_per_trigger=1)
+    land(details, landing, part == 1)
+    merged = merge_confirmed_revisions(spark, landing, state, max_files_per_trigger=1)
+    raw = P.raw_confirmed(spark, small, provenance=True).select(*merged.columns)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+
+
+def test_no_report_is_admitted_without_a_confirmed_time(spark, small, scratch):
+    from eventmarts.streaming.reports import stream_preliminary_fact
+
+    landing = f"{scratch}/landing"
+    land(P.reports(spark, small), landing, F.lit(True))
+    nothing = P.raw_confirmed(spark, small).limit(0)
+    assert stream_preliminary_fact(spark, landing, f"{scratch}/fact", nothing).count() == 0
+
+
+def test_stored_batches_can_be_compacted(spark, small, scratch):
+    from eventmarts.sources.preliminary import with_report_ids
+    from eventmarts.streaming.reports import compact, current_rows, store_batch
+
+    lines = with_report_ids(P.reports(spark, small))
+    for i in range(3):
+        store_batch(lines.where(F.col("line_number") % 3 == i), f"{scratch}/a", "report_id", i)
+    compact(spark, f"{scratch}/a", "report_id", f"{scratch}/b")
+    before, after = (sorted(map(tuple, current_rows(spark, f"{scratch}/{t}", "report_id").collect()), key=repr) for t in "ab")
+    assert before == after and len(after) == lines.select("report_id").distinct().count()
