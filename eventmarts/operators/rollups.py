@@ -32,14 +32,18 @@ def _measures() -> list[Column]:
     ]
 
 
+def cohort_names(cohorts=config.COHORTS) -> Column:
+    """The names of the cohorts an event belongs to."""
+    return F.array_compact(F.array(*[F.when(F.col(flag), F.lit(name)) for name, flag, _ in cohorts]))
+
+
 def fan_out_cohorts(fact: DataFrame, cohorts=config.COHORTS) -> DataFrame:
     """One row per event and cohort it belongs to (cohorts overlap).
 
     One scan and an explode of the true flags, instead of one scan per cohort.
     """
-    regions = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(name)) for name, flag, _ in cohorts]))
     return fact.select(
-        "event_key", F.explode(regions).alias("region"), "occurred_at", "rating_value", "record_status",
+        "event_key", F.explode(cohort_names(cohorts)).alias("region"), "occurred_at", "rating_value", "record_status",
     )
 
 

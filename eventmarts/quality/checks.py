@@ -111,15 +111,15 @@ def check_event_domains(fact: DataFrame, states: tuple[str, ...] = config.SCOPE_
     return fact.select("event_key", F.explode(_broken_rules(rules)).alias("rule"))
 
 
-def check_intensity_definitions(dimension: DataFrame) -> DataFrame:
-    """(rating_code, rule) for dimension rows with impossible definitions."""
+def check_intensity_definitions(dimension: DataFrame, keys: tuple[str, ...] = ("rating_code",)) -> DataFrame:
+    """The keys and the rule for each rating definition with an impossible value or wind range."""
     rules = [
         ("rating_value", F.col("scale_system").isin("F", "EF") & ~F.col("rating_value").between(0, 5)),
         ("unknown_value", (F.col("scale_system") == config.UNKNOWN_RATING) & F.col("rating_value").isNotNull()),
         ("negative_wind", F.col("wind_estimate_low_mph") < 0),
         ("wind_order", F.col("wind_estimate_high_mph") < F.col("wind_estimate_low_mph")),
     ]
-    return dimension.select("rating_code", F.explode(_broken_rules(rules)).alias("rule"))
+    return dimension.select(*keys, F.explode(_broken_rules(rules)).alias("rule"))
 
 
 def check_dimension_complete(spark: SparkSession, dimension: DataFrame,
