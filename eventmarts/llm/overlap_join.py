@@ -120,31 +120,45 @@ def possible_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
     )
 
 
-def spanning_links(sizes: np.ndarray, overlap_of, percent: int) -> list[tuple[int, int]]:
-    """Links that keep rows connected which overlap enough, found without visiting all pairs.
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that keep those sets connected which overlap enough, found without visiting all pairs.
 
-    `overlap_of(rows, others)` gives a matrix of overlaps. A
-    row that has been reached is never compared with another one that has.
+    A set's row of the product is accumulated from its shingles' postings, and
+    pairs below the overlap that their sizes demand are discarded. A set that
+    has been reached leaves the postings, so a group of similar sets costs
+    little more than one row.
     """
-    links = []
-    unseen = np.argsort(sizes, kind="stable")
+    sizes = np.array([len(s) for s in sets])
+    columns, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    begins = np.cumsum(sizes) - sizes
+
+    def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+    links: list[tuple[int, int]] = []
     reached: list[int] = []
-    while len(unseen):
-        if not reached:
-            reached, unseen = [int(unseen[0])], unseen[1:]
-        block, reached = np.array(reached[:16]), reached[16:]
-        low = np.searchsorted(sizes[unseen], sizes[block].min() * percent / 100 - 1e-6)
-        high = np.searchsorted(sizes[unseen], sizes[block].max() * 100 / percent + 1e-6, "right")
-        near = unseen[low:high]
-        if not len(near):
-            continue
-        both = sizes[block][:, None] + sizes[near][None, :]
-        overlap = np.minimum(overlap_of(block, near), np.minimum(sizes[block][:, None], sizes[near][None, :]))
-        enough = 100 * overlap >= percent * (both - overlap)
-        found = enough.any(0)
-        links += zip(block[enough.argmax(0)[found]].tolist(), near[found].tolist())
-        reached += near[found].tolist()
-        unseen = np.concatenate([unseen[:low], near[~found], unseen[high:]])
+    left = np.argsort(sizes, kind="stable")
+    while len(left):
+        cells = codes[ranges(begins[left], sizes[left])]
+        postings = np.repeat(np.arange(len(left)), sizes[left])[np.argsort(cells, kind="stable")]
+        counts = np.bincount(cells, minlength=len(columns))
+        first = np.cumsum(counts) - counts
+        unseen, held, remaining, after = np.ones(len(left), bool), sizes[left], len(left), 0
+        while 2 * remaining > len(left) or remaining and not reached:
+            if not reached:
+                after += int(unseen[after:].argmax())
+                unseen[after] = False
+                remaining -= 1
+                reached.append(int(left[after]))
+            row = reached.pop()
+            own = codes[begins[row] : begins[row] + sizes[row]]
+            overlap = np.bincount(postings[ranges(first[own], counts[own])], minlength=len(left))
+            found = np.flatnonzero(unseen & ((100 + percent) * overlap >= percent * (sizes[row] + held)))
+            links += [(row, other) for other in left[found].tolist()]
+            reached += left[found].tolist()
+            unseen[found] = False
+            remaining -= len(found)
+        left = left[unseen]
     return links
 
 
@@ -159,26 +173,9 @@ def _true_links(percent: int):
             pairs = []
             for start, end in zip(starts[:-1], starts[1:]):
                 own, at = np.unique(node[start:end], return_index=True)
-                if len(own) < 2:
-                    continue
-                sets = [np.frombuffer(held[int(start + i)].as_py(), np.uint64) for i in at]
-                sizes = np.array([len(s) for s in sets])
-                columns, codes = np.unique(np.concatenate(sets), return_inverse=True)
-                begins = np.cumsum(sizes) - sizes
-
-                def overlap(rows, others, sizes=sizes, begins=begins, codes=codes, width=len(columns)):
-                    lengths = sizes[others]
-                    offsets = np.cumsum(lengths) - lengths
-                    cells = codes[np.arange(lengths.sum()) + np.repeat(begins[others] - offsets, lengths)]
-                    product = np.empty((len(rows), len(others)), np.int64)
-                    marks = np.zeros(width, np.int32)
-                    for k, row in enumerate(rows):
-                        marks[codes[begins[row] : begins[row] + sizes[row]]] = 1
-                        product[k] = np.add.reduceat(marks[cells], offsets)
-                        marks[codes[begins[row] : begins[row] + sizes[row]]] = 0
-                    return product
-
-                pairs += [(own[i], own[j]) for i, j in spanning_links(sizes, overlap, percent)]
+                if len(own) > 1:
+                    sets = [np.frombuffer(held[int(start + i)].as_py(), np.uint64) for i in at]
+                    pairs += [(own[i], own[j]) for i, j in spanning_links(sets, percent)]
             if pairs:
                 found = np.array(pairs)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
