@@ -176,9 +176,11 @@ def compact_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_provenance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows kept per data year's newest archive file, zero included."""
+    """Rows kept per data year's newest archive file, zero included; also written as a provenance document."""
     details = P.details(spark, tables_dir)
-    return baseline.baseline_provenance(details, baseline.compact_baseline(details))
+    rows = baseline.baseline_provenance(details, baseline.compact_baseline(details)).collect()  # one row per year
+    baseline.write_provenance(spark, new_run_folder(spark, "provenance"), rows)
+    return spark.createDataFrame(rows, "data_year int, file_name string, event_count long")
 
 
 def build_confirmed_baseline_job(spark: SparkSession, tables_dir: str, first_year: int = 1950,

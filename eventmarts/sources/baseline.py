@@ -8,6 +8,8 @@ file each year came from and how many rows it kept.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from eventmarts.sources.archive import data_year_of, newest_files, newest_revisi
 from eventmarts.sources.feed_csv import CSV_OPTIONS, write_feed_csv
 from eventmarts.storage import FileSystem
 
-BASELINE_FILTER = "EVENT_TYPE = 'Tornado' and STATE in the 13 cohort states"
-BASELINE_SOURCE = "NOAA NCEI Storm Events details files"
+BASELINE_FILTER = f"event_type is {config.CONFIRMED_EVENT_TYPE}; state is one of {', '.join(config.SCOPE_STATES)}"
+BASELINE_SOURCE = f"storm event details behind {config.CONFIRMED_SOURCE_URL}"
 
 
 def compact_baseline(details: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
@@ -93,15 +95,21 @@ def build_confirmed_baseline(details: DataFrame, folder: str, first_year: int =
         raise BaselineError(f"no archive file for years {missing}")
     baseline = compact_baseline(details, first_year, last_year)
     write_feed_csv(baseline, f"{folder}/data", partition="data_year")
-    stored = read_baseline(spark, folder)
+    stored = _read_years(spark, folder, None)
     per_year = baseline_provenance(details, stored, first_year, last_year)
     rows = per_year.collect()  # one row per year
-    _write_provenance(spark, folder, provenance_document(rows, retrieved_at), "provenance-0")
+    write_provenance(spark, folder, rows, retrieved_at)
     return spark.createDataFrame(rows, per_year.schema)
 
 
 def read_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored baseline rows (feed columns and data_year), empty text kept as written.
+    """The stored rows of the years that the baseline's provenance lists, if it has one."""
+    provenance = read_provenance(spark, folder)
+    return _read_years(spark, folder, provenance["years"] if provenance else None)
+
+
+def _read_years(spark: SparkSession, folder: str, years: Iterable[int] | None) -> DataFrame:
+    """Stored rows (feed columns and data_year), empty text kept as written.
 
     The writer leaves a NULL field unquoted and writes empty text as a quoted
     "". Reading with a NULL marker that never occurs keeps the two apart:
@@ -109,12 +117,13 @@ def read_baseline(spark: SparkSession, folder: str) -> DataFrame:
     end in '\n' as Spark writes them, so a '\r\n' inside a quoted value is
     kept rather than normalised.
     """
-    return (
+    rows = (
         spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
         .option("lineSep", "\n")
         .csv(f"{folder}/data")
         .select(*[F.col(c).cast("string") for c in config.FEED_COLUMNS], F.col("data_year").cast("int"))
     )
+    return rows if years is None else rows.where(F.col("data_year").isin(*years))
 
 
 def read_provenance(spark: SparkSession, folder: str) -> dict | None:
@@ -132,35 +141,42 @@ def _write_provenance(spark: SparkSession, folder: str, doc: dict, name: str) ->
     fs.write_text(f"{folder}/provenance/{name}", json.dumps(doc, separators=(",", ":")))
 
 
+def write_provenance(spark: SparkSession, folder: str, per_year: list,
+                     retrieved_at: str = config.GENERATED_AT) -> None:
+    """Write the provenance of a baseline as the first version in `folder`."""
+    _write_provenance(spark, folder, provenance_document(per_year, retrieved_at), "provenance-0")
+
+
 def append_disjoint_years(details: DataFrame, folder: str, first_year: int, last_year: int,
                           retrieved_at: str = config.GENERATED_AT) -> DataFrame:
     """Add data years to an existing baseline, refusing any overlap.
 
     The baseline and its provenance must exist and none of the new years may
-    be loaded already; both are checked before anything is written. The new
-    years land in their own year folders and a new provenance version lists
-    all years; the previous provenance is kept.
+    be in the provenance already; both are checked before anything is written.
+    Readers take only years that the newest provenance lists, so its one small
+    file makes the new years visible together with their counts. A run that
+    stopped before it leaves folders nobody reads, and the next run replaces them.
     """
     spark = details.sparkSession
     previous = read_provenance(spark, folder)
     fs = FileSystem(spark, folder)
     if previous is None or not fs.exists(f"{folder}/data"):
         raise BaselineError(f"no baseline with provenance at {folder}")
-    loaded = set(previous.get("years", [])) | {
-        int(n.split("=")[1]) for n in fs.list_names(f"{folder}/data") if n.startswith("data_year=")
-    }
-    overlap = sorted(loaded & set(range(first_year, last_year + 1)))
+    overlap = sorted(set(previous.get("years", [])) & set(range(first_year, last_year + 1)))
     if overlap:
         raise BaselineError(f"years already in the baseline: {overlap}")
-    addition = compact_baseline(details, first_year, last_year)
-    staging = f"{folder}/_staging-{first_year}-{last_year}"
-    write_feed_csv(addition, staging, partition="data_year")
+    staging = f"{folder}/_staging-{first_year}-{last_year}-{uuid.uuid4().hex[:8]}"
+    write_feed_csv(compact_baseline(details, first_year, last_year), staging, partition="data_year")
     for name in fs.list_names(staging):
         if name.startswith("data_year="):
-            fs.rename(f"{staging}/{name}", f"{folder}/data/{name}")
-    fs.delete_own(staging)
-    stored = read_baseline(spark, folder).where(F.col("data_year").between(first_year, last_year))
+            target = f"{folder}/data/{name}"
+            if fs.exists(target) and not fs.rename(target, f"{staging}/_replaced-{name}"):
+                raise BaselineError(f"cannot replace what a stopped run left at {target}")
+            if not fs.rename(f"{staging}/{name}", target):
+                raise BaselineError(f"cannot move {name} into the baseline")
+    stored = _read_years(spark, folder, range(first_year, last_year + 1))
     rows = baseline_provenance(details, stored, first_year, last_year).collect()  # one row per year
     version = len([n for n in fs.list_names(f"{folder}/provenance") if n.startswith("provenance-")])
     _write_provenance(spark, folder, provenance_document(rows, retrieved_at, previous), f"provenance-{version}")
+    fs.delete_own(staging)
     return read_baseline(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import shutil
 from collections import Counter
 
 import pytest
@@ -68,9 +69,14 @@ def test_baseline_append_refuses_overlap(spark, sf001, small, scratch):
     assert stored.count() == per_year.agg(F.sum("event_count")).first()[0]
     with pytest.raises(baseline.BaselineError):
         baseline.append_disjoint_years(details, folder, 2024, 2025)
+    # A run that stopped before its provenance left this folder; nobody reads it and the next run replaces it.
+    shutil.copytree(f"{folder}/data/data_year=2024", f"{folder}/data/data_year=2025")
+    assert baseline.read_baseline(spark, folder).count() == stored.count()
     whole = baseline.append_disjoint_years(details, folder, 2025, 2026)
     expected = baseline.compact_baseline(details)
     assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    provenance = baseline.read_provenance(spark, folder)
+    assert provenance["years"] == list(range(1950, 2027)) and provenance["eventCount"] == expected.count()
     with pytest.raises(baseline.BaselineError):
         baseline.build_confirmed_baseline(details, f"{scratch}/empty", 2024, 2023)
 

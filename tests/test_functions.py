@@ -21,20 +21,19 @@ def zoned(spark, request):
 
 LOCAL_CASES = [
     ("05-Apr-68 14:30:00", None, "1968-04-05T14:30:00-06:00"),
-    ("05-Apr-07 14:30:00", "EST-5", "2007-04-05T14:30:00-05:00"),
-    ("26-MAR-23 17:15:00", "CST-6", "2023-03-26T17:15:00-06:00"),
     ("26-MAR-23 17:15:00", "EST-5", "2023-03-26T17:15:00-05:00"),
-    ("26-MAR-23 17:15:00", "MST-7", "2023-03-26T17:15:00-07:00"),
-    ("12-MAR-23 02:30:00", "CST", "2023-03-12T02:30:00-06:00"),
-    ("29-Feb-24 10:00:00", "GMT", "2024-02-29T10:00:00-06:00"),
-    ("31-Dec-23 23:30:00", "CST-6", "2023-12-31T23:30:00-06:00"),
-    ("04/05/1968 14:30:00", "cst-6", "1968-04-05T14:30:00-06:00"),
+    ("9-oct-11 03:04:59", "MST-7", "2011-10-09T03:04:59-07:00"),
+    ("10-MAR-19 02:15:30", "CST", "2019-03-10T02:15:30-06:00"),
+    ("29-Feb-16 00:00:00", "GMT", "2016-02-29T00:00:00-06:00"),
+    ("31-Dec-26 23:59:59", "PST-8", "2026-12-31T23:59:59-08:00"),
+    ("01-Jan-27 00:00:00", "PST-8", "1927-01-01T00:00:00-08:00"),
+    ("7/4/1976 9:8:7", "hst", "1976-07-04T09:08:07-10:00"),
     ("1-jan-50 1:2:3 CST", "UNK", "1950-01-01T01:02:03-06:00"),
-    ("  05-Apr-07 14:30:00\t", "EDT", "2007-04-05T14:30:00-04:00"),
-    ("31-Feb-23 10:00:00", "EST", None),
-    ("05-Apr-07 24:00:00", "EST", None),
-    ("05-Apr-07 14:30:60", "EST", None),
-    ("junk", "CST", None),
+    ("\t 18-Nov-94 21:40:00\r\n", "EDT", "1994-11-18T21:40:00-04:00"),
+    ("31-Jun-13 10:00:00", "EST", None),
+    ("18-Nov-94 24:00:00", "EST", None),
+    ("18-Nov-94 21:40:60", "EST", None),
+    ("noon", "CST", None),
     ("", "CST", None),
     (None, "CST", None),
 ]
@@ -47,10 +46,10 @@ def test_local_times(zoned):
 
 
 OFFSET_CASES = [
-    ("CST-6", "-06:00"), ("CST", "-06:00"), ("MDT", "-06:00"), ("EST-5", "-05:00"), ("EST", "-05:00"),
-    ("CDT", "-05:00"), ("MST-7", "-07:00"), ("PST-8", "-08:00"), ("EDT", "-04:00"), ("AST", "-04:00"),
-    ("AKST", "-09:00"), ("HST", "-10:00"), (" cst-6 ", "-06:00"), ("XYZ+10", "+10:00"), ("GMT", "-06:00"),
-    ("UNK", "-06:00"), ("GARBAGE", "-06:00"), ("", "-06:00"), (None, "-06:00"), ("CST-99", "-99:00"),
+    ("cst-6", "-06:00"), ("\tAST-4 ", "-04:00"), ("SST-11", "-11:00"), ("ChST+10", "+10:00"), ("Q-99", "-99:00"),
+    ("edt", "-04:00"), ("AST", "-04:00"), ("EST", "-05:00"), ("CDT", "-05:00"), (" CST", "-06:00"), ("MDT", "-06:00"),
+    ("MST", "-07:00"), ("pdt", "-07:00"), ("PST", "-08:00"), ("AKST", "-09:00"), ("HST", "-10:00"),
+    ("GMT", "-06:00"), ("UNK", "-06:00"), ("-5", "-06:00"), ("", "-06:00"), (None, "-06:00"),
 ]
 
 
@@ -91,14 +90,16 @@ UTC_CASES = [
     ("2026-04-01T01:46:00Z", dt.datetime(2026, 4, 1, 1, 46)),
     ("202604021535", dt.datetime(2026, 4, 2, 15, 35)),
     ("2026-01-01T05:17:00-05:00", dt.datetime(2026, 1, 1, 10, 17)),
-    ("2026-01-01 05:17:00+00", dt.datetime(2026, 1, 1, 5, 17)),
-    ("2026/01/09 14:41", dt.datetime(2026, 1, 9, 14, 41)),
-    ("2026/01/09 14:41:07", dt.datetime(2026, 1, 9, 14, 41, 7)),
-    ("2026-04-01", dt.datetime(2026, 4, 1)),
-    ("2026-03-08T02:30:00", dt.datetime(2026, 3, 8, 2, 30)),
-    ("2026-04-01T01:46:00.5+01:30", dt.datetime(2026, 4, 1, 0, 16, 0, 500000)),
-    ("2026-02-30T01:00:00Z", None),
-    ("junk", None),
+    ("2026-05-17 23:08:41+00", dt.datetime(2026, 5, 17, 23, 8, 41)),
+    ("2026-05-17 23:08-07", dt.datetime(2026, 5, 18, 6, 8)),  # an offset may be hours alone
+    ("2026/06/30 07:05", dt.datetime(2026, 6, 30, 7, 5)),
+    ("2026/6/3 7:05:09", dt.datetime(2026, 6, 3, 7, 5, 9)),
+    ("2026-11-30", dt.datetime(2026, 11, 30)),
+    ("2026-10-25T01:59:59", dt.datetime(2026, 10, 25, 1, 59, 59)),
+    ("2026-07-01T00:10:00.25+0530", dt.datetime(2026, 6, 30, 18, 40, 0, 250000)),
+    ("20260402 1535", None),  # compact, but with a space: not one of the feed's formats
+    ("2026-06-31T01:00:00Z", None),
+    ("yesterday", None),
     ("", None),
     (None, None),
 ]
@@ -143,10 +144,10 @@ def test_ratings_and_states(spark):
 def test_report_identity_laws(spark):
     # Made-up report lines for the test.
     rows = [
-        ("2026-04-01T01:46:00Z", "BMX", "TORNADO", "Town", "County", "AL", "33.1", "-86.1", "Remark", "Spotter"),
-        (" 2026-04-01T01:46:00Z ", "BMX", "TORNADO", "Town", "County", "AL", "33.1", "-86.1", "Remark", "Public"),
-        ("2026-04-01T01:46:00Z", "BMX", "TORNADO", "Town", "County", "AL", "33.1", "-86.1", "Remark fixed", "Public"),
-        ("2026-04-01T01:46Z", "BMX", "TORNADO", "Town", "County", "AL", "33.1", "-86.1", "Remark", "Public"),
+        ("2026-08-09T19:02:00Z", "QQX", "TORNADO", "Elmfork", "Dunmore", "KS", "38.4", "-97.9", "Barn lost", "Spotter"),
+        (" 2026-08-09T19:02:00Z ", "QQX", "TORNADO", "Elmfork", "Dunmore", "KS", "38.4", "-97.9", "Barn lost", "Public"),
+        ("2026-08-09T19:02:00Z", "QQX", "TORNADO", "Elmfork", "Dunmore", "KS", "38.4", "-97.9", "Barn moved", "Public"),
+        ("2026-08-09T19:02Z", "QQX", "TORNADO", "Elmfork", "Dunmore", "KS", "38.4", "-97.9", "Barn lost", "Public"),
         (None, None, None, None, None, None, None, None, None, None),
         ("", "", "", "", "", "", "", "", "", ""),
     ]
@@ -157,5 +158,5 @@ def test_report_identity_laws(spark):
     assert len({ids[0], ids[2], ids[3]}) == 3
     assert ids[4] == ids[5]
     import hashlib
-    text = "|".join(["2026-04-01T01:46:00Z", "BMX", "TORNADO", "Town", "County", "AL", "33.1", "-86.1", "Remark"])
+    text = "|".join(["2026-08-09T19:02:00Z", "QQX", "TORNADO", "Elmfork", "Dunmore", "KS", "38.4", "-97.9", "Barn lost"])
     assert ids[0] == "iem_lsr_" + hashlib.sha1(text.encode()).hexdigest()[:16]
