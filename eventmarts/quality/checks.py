@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from eventmarts import config
 from eventmarts.functions import instant_micros
-from eventmarts.operators.rollups import annual_counts
 from eventmarts.schemas import FACT_SCHEMA
 
 MEASURES = ("confirmed_tornadoes", "preliminary_tornado_reports", "significant_tornadoes")
@@ -35,7 +34,7 @@ def check_not_null(relations: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> D
     """(relation, column_name, event_id) for every NULL in a declared not-null column."""
     frames = []
     for relation, (df, columns) in relations.items():
-        broken = _broken_rules([(c, F.col(c).isNull()) for c in columns])
+        broken = _broken_rules(null_rules(columns))
         frames.append(df.select(
             F.lit(relation).alias("relation"), F.explode(broken).alias("column_name"), "event_id",
         ))
@@ -89,12 +88,25 @@ def check_grain(df: DataFrame, keys: tuple[str, ...] = ("state", "county")) -> D
     )
 
 
-def check_event_domains(fact: DataFrame, states: tuple[str, ...] = config.SCOPE_STATES) -> DataFrame:
-    """(event_key, rule) for each fact row and domain rule it breaks."""
+def violations(rules: list[tuple[str, Column]]) -> Column:
+    """How many of the rules a row breaks, summed over all rows."""
+    return F.coalesce(F.sum(F.size(_broken_rules(rules))), F.lit(0)).cast("long")
+
+
+def null_rules(columns: tuple[str, ...]) -> list[tuple[str, Column]]:
+    return [(c, F.col(c).isNull()) for c in columns]
+
+
+def negative_rules(columns: tuple[str, ...]) -> list[tuple[str, Column]]:
+    return [(c, F.col(c) < 0) for c in columns]
+
+
+def domain_rules(states: tuple[str, ...] = config.SCOPE_STATES) -> list[tuple[str, Column]]:
+    """What makes a fact row impossible."""
     def outside(column: str, limit: float) -> Column:
         return ~F.col(column).between(-limit, limit)
 
-    rules = [
+    return [
         ("state", ~F.col("state").isin(*states)),
         ("offset_missing", F.col("occurred_at_utc_offset").isNull()),
         ("offset_format", ~F.col("occurred_at_utc_offset").rlike(r"\A[+-][0-9]{2}:[0-9]{2}\z")),
@@ -108,7 +120,11 @@ def check_event_domains(fact: DataFrame, states: tuple[str, ...] = config.SCOPE_
             & (F.col("source_system") != config.PRELIMINARY_SYSTEM))),
         ("surveyed", F.col("is_surveyed_track")),
     ]
-    return fact.select("event_key", F.explode(_broken_rules(rules)).alias("rule"))
+
+
+def check_event_domains(fact: DataFrame, states: tuple[str, ...] = config.SCOPE_STATES) -> DataFrame:
+    """(event_key, rule) for each fact row and domain rule it breaks."""
+    return fact.select("event_key", F.explode(_broken_rules(domain_rules(states))).alias("rule"))
 
 
 def check_intensity_definitions(dimension: DataFrame, keys: tuple[str, ...] = ("rating_code",)) -> DataFrame:
@@ -157,6 +173,12 @@ PRELIMINARY_UNSET_FIELDS = (
 )
 
 
+def set_field_rules(fields: tuple[str, ...] = PRELIMINARY_UNSET_FIELDS) -> list[tuple[str, Column]]:
+    """One rule: a preliminary row has a value in any of these fields."""
+    known = reduce(lambda x, y: x | y, [F.col(c).isNotNull() for c in fields])
+    return [("set_fields", (F.col("record_status") == config.PRELIMINARY_STATUS) & known)]
+
+
 def check_fields_unset(fact: DataFrame, fields: tuple[str, ...] = PRELIMINARY_UNSET_FIELDS) -> DataFrame:
     """Preliminary rows carrying survey, casualty or damage fields, with the fields set."""
     set_fields = _broken_rules([(c, F.col(c).isNotNull()) for c in fields])
@@ -174,8 +196,16 @@ def reconcile_counts(annual: DataFrame, fact: DataFrame) -> DataFrame:
     """
     a = annual.select(F.col("year").alias("a_year"), F.lit(True).alias("a_present"),
                       *[F.col(m).alias(f"rollup_{m}") for m in MEASURES])
-    b = annual_counts(fact).select(F.col("year").alias("b_year"), F.lit(True).alias("b_present"),
-                                   *[F.col(m).alias(f"fact_{m}") for m in MEASURES])
+    status, significant = F.col("record_status"), F.col("rating_value") >= config.SIGNIFICANT_RATING_VALUE
+    counted = {
+        "confirmed_tornadoes": status == config.CONFIRMED_STATUS,
+        "preliminary_tornado_reports": status == config.PRELIMINARY_STATUS,
+        "significant_tornadoes": (status == config.CONFIRMED_STATUS) & significant,
+    }  # written out here, so that a fault in the rollup cannot hide itself
+    b = fact.where(F.array_contains(F.lit(list(config.ALABAMA_STATES)), F.col("state"))).groupBy(
+        F.year("occurred_at").alias("b_year")).agg(
+        F.lit(True).alias("b_present"),
+        *[F.sum(F.when(counted[m], 1).otherwise(0)).cast("long").alias(f"fact_{m}") for m in MEASURES])
     joined = a.join(b, a["a_year"].eqNullSafe(b["b_year"]), "full")
     differs = reduce(
         lambda x, y: x | y,
@@ -224,20 +254,26 @@ def enforce_contract(spark: SparkSession, schema: T.StructType,
     return spark.createDataFrame(rows, "column_name string, expected_type string, actual_type string")
 
 
-def check_payloads(payloads: DataFrame) -> DataFrame:
-    """(event_key, rule) for published records that break the source semantics."""
+def payload_rules(event_id: str = "eventId", event_key: str = "eventKey", status: str = "recordStatus",
+                  system: str = "sourceSystem", surveyed: str = "isSurveyedTrack") -> list[tuple[str, Column]]:
+    """What breaks the source semantics, on published records or, by other names, on the fact."""
     good_pairs = [
         (config.CONFIRMED_STATUS, config.CONFIRMED_SYSTEM),
         (config.PRELIMINARY_STATUS, config.PRELIMINARY_SYSTEM),
     ]
     valid_pair = reduce(
         lambda x, y: x | y,
-        [(F.col("recordStatus") == s) & (F.col("sourceSystem") == system) for s, system in good_pairs],
+        [(F.col(status) == good) & (F.col(system) == its_system) for good, its_system in good_pairs],
     )
-    rules = [
-        ("empty_id", F.coalesce(F.col("eventId"), F.lit("")).eqNullSafe("")
-         | F.coalesce(F.col("eventKey"), F.lit("")).eqNullSafe("")),
+    return [
+        ("empty_id", F.coalesce(F.col(event_id), F.lit("")).eqNullSafe("")
+         | F.coalesce(F.col(event_key), F.lit("")).eqNullSafe("")),
         ("status_system", ~F.coalesce(valid_pair, F.lit(False))),
-        ("surveyed_track", ~F.col("isSurveyedTrack").eqNullSafe(False)),
+        ("surveyed_track", ~F.col(surveyed).eqNullSafe(False)),
     ]
-    return payloads.select(F.col("eventKey").alias("event_key"), F.explode(_broken_rules(rules)).alias("rule"))
+
+
+def check_payloads(payloads: DataFrame) -> DataFrame:
+    """(event_key, rule) for published records that break the source semantics."""
+    return payloads.select(
+        F.col("eventKey").alias("event_key"), F.explode(_broken_rules(payload_rules())).alias("rule"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmarts import config
-from eventmarts.publish.payloads import event_payloads
 from eventmarts.quality import checks as Q
 
 FACT_NOT_NULL = ("event_key", "event_id", "occurred_at", "occurred_at_utc", "occurred_at_utc_offset", "state")
@@ -36,12 +35,32 @@ class BuildTables:
     seasonality: DataFrame
 
 
-def declared_checks(spark: SparkSession, t: BuildTables) -> dict[str, DataFrame]:
-    """Every declared check of a build, by name, as lazy DataFrames of violations."""
+def fact_row_counts(fact: DataFrame) -> DataFrame:
+    """(check_name, n): violations of every rule about single fact rows, all counted in one pass."""
+    newest = F.max(F.when(F.col("record_status") == config.CONFIRMED_STATUS, F.col("occurred_at_utc")))
+    cutoff = fact.agg(newest).scalar()
+    early = (F.col("record_status") == config.PRELIMINARY_STATUS) & (F.col("occurred_at_utc") <= cutoff)
+    rules = {
+        "check_not_null": Q.null_rules(FACT_NOT_NULL),
+        "check_non_negative": Q.negative_rules(("injuries", "fatalities")),
+        "check_event_domains": Q.domain_rules(),
+        "check_cutoff": [("early", early)],
+        "check_fields_unset": Q.set_field_rules(),
+        "check_payloads": Q.payload_rules("event_id", "event_key", "record_status", "source_system", "is_surveyed_track"),
+    }
+    counts = fact.agg(*[Q.violations(r).alias(name) for name, r in rules.items()])
+    return counts.unpivot([], list(rules), "check_name", "n")
+
+
+def declared_checks(spark: SparkSession, t: BuildTables, fact_rows: bool = True) -> dict[str, DataFrame]:
+    """Checks over several relations, groups or a schema, by name, as lazy DataFrames of violations.
+
+    Without `fact_rows` they leave out single fact rows, which fact_row_counts covers.
+    """
     measures = Q.MEASURES
     return {
         "check_not_null": Q.check_not_null({
-            "fact": (t.fact, FACT_NOT_NULL),
+            **({"fact": (t.fact, FACT_NOT_NULL)} if fact_rows else {}),
             "stage_confirmed": (t.stage_confirmed, STAGED_NOT_NULL),
             "stage_preliminary": (t.stage_preliminary, STAGED_NOT_NULL),
         }),
@@ -63,34 +82,31 @@ def declared_checks(spark: SparkSession, t: BuildTables) -> dict[str, DataFrame]
             ("seasonality", "region", t.seasonality, tuple(name for name, _, _ in config.COHORTS)),
         ]),
         "check_non_negative": Q.check_non_negative([
-            ("fact", t.fact, F.col("event_key"), ("injuries", "fatalities")),
+            *([("fact", t.fact, F.col("event_key"), ("injuries", "fatalities"))] if fact_rows else []),
             ("annual", t.annual, F.col("year").cast("string"), measures),
             ("county", t.county, F.concat_ws("|", "state", "county"), measures + ("injuries",)),
             ("seasonality", t.seasonality, F.concat_ws("|", "region", "month_number"), measures),
         ]),
         "check_grain": Q.check_grain(t.county),
-        "check_event_domains": Q.check_event_domains(t.fact),
         "check_intensity_definitions": Q.check_intensity_definitions(t.dimension),
         "check_dimension_complete": Q.check_dimension_complete(spark, t.dimension),
         "check_month_range": Q.check_month_range(t.seasonality),
-        "check_cutoff": Q.check_cutoff(t.fact),
-        "check_fields_unset": Q.check_fields_unset(t.fact),
         "reconcile_counts": Q.reconcile_counts(t.annual, t.fact),
         "enforce_contract": Q.enforce_contract(spark, t.fact.schema),
-        "check_payloads": Q.check_payloads(event_payloads(t.fact)),
     }
 
 
 def fused_quality_report(spark: SparkSession, t: BuildTables) -> DataFrame:
     """(check_name, violation_count, status) for every declared check.
 
-    The violations of all checks are tagged with their check name, unioned
-    and counted in one aggregation, so the whole report is a single job in
-    which identical scans and exchanges are shared.
+    All rules about single fact rows are counted in one pass over the fact. The
+    violations of the other checks are tagged with their check name and counted
+    together, so the whole report is a single job.
     """
-    found = declared_checks(spark, t)
-    tagged = Q.union_all([df.select(F.lit(name).alias("check_name")) for name, df in found.items()])
-    counts = tagged.groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
+    others = declared_checks(spark, t, fact_rows=False)
+    tagged = Q.union_all([df.select(F.lit(name).alias("check_name")) for name, df in others.items()])
+    found = tagged.groupBy("check_name").agg(F.count(F.lit(1)).alias("n")).unionByName(fact_row_counts(t.fact))
+    counts = found.groupBy("check_name").agg(F.sum("n").alias("n"))
     names = spark.createDataFrame([(n,) for n in CHECK_NAMES], "check_name string")
     return (
         names.join(F.broadcast(counts), "check_name", "left")

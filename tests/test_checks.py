@@ -107,3 +107,35 @@ def test_extract_falls_back_without_confirmed_rows(spark, small):
 
     staged = C.stage_preliminary(load_raw_preliminary(lines))
     assert C.admit_after_cutoff(staged, C.stage_confirmed(empty)).count() == 0
+
+
+def test_repeated_counties_and_impossible_months_are_found(spark):
+    # Made-up rollup rows for the test.
+    county = spark.createDataFrame([("AL", "DALE", 1), ("AL", "DALE", 2), ("AL", None, 3), ("AL", None, 4), ("GA", "DALE", 5)],
+                                   "state string, county string, n int")
+    assert {tuple(r) for r in Q.check_grain(county).collect()} == {("AL", "DALE", 2), ("AL", None, 2)}
+    months = spark.createDataFrame([("dixie", 0), ("dixie", 1), ("dixie", 12), ("dixie", 13), ("dixie", None)],
+                                   "region string, month_number int")
+    assert {r.month_number for r in Q.check_month_range(months).collect()} == {0, 13}
+
+
+def test_the_report_counts_what_the_checks_list(spark, small, scratch):
+    from eventmarts.plans.build import build_marts
+    from eventmarts.publish.payloads import event_payloads
+
+    build = build_marts(spark, small, scratch)
+    fact = build.tables.fact
+    counts = {r.check_name: r.violation_count for r in build.quality_report.collect()}
+    assert counts["check_event_domains"] == Q.check_event_domains(fact).count()
+    assert counts["check_cutoff"] == Q.check_cutoff(fact).count()
+    assert counts["check_fields_unset"] == Q.check_fields_unset(fact).count()
+    assert counts["check_payloads"] == Q.check_payloads(event_payloads(fact)).count()
+    assert counts["reconcile_counts"] == 0
+    plan = fused_plan(spark, build)
+    assert sum("is_surveyed_track" in line for line in plan.splitlines() if "FileScan" in line) == 1
+
+
+def fused_plan(spark, build):
+    from eventmarts.quality.report import fused_quality_report
+
+    return fused_quality_report(spark, build.tables)._jdf.queryExecution().executedPlan().toString()
