@@ -166,8 +166,8 @@ def _true_links(percent: int):
     """For rows sorted by block: links that keep connected what does overlap enough, from the block's product."""
 
     def link(batches):
-        for table in key_runs(batches, ["component", "first", "second"]):
-            keys = [table.column(k).to_numpy() for k in ("component", "first", "second")]
+        for table in key_runs(batches, ["component", "band", "first", "second"]):
+            keys = [table.column(k).to_numpy() for k in ("component", "band", "first", "second")]
             starts = group_bounds(*keys)
             node, held = table.column("node").to_numpy(), table.column("hashes")
             pairs = []
@@ -183,32 +183,54 @@ def _true_links(percent: int):
     return link
 
 
+BLOCKS = "array<struct<band: long, stripes: long>>"
+
+
+def _with_blocks(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """In which blocks of the product each member of a group takes part: component, node, doc_id, blocks.
+
+    A group of up to `block_shingles` shingles is one block. A larger one is cut
+    into bands of set size, such that sets which may overlap enough lie in the
+    same or in neighbouring bands; each set goes to its own band and the next. A
+    band that is still larger is cut into stripes, and each pair of stripes is a
+    block.
+    """
+    ratio = math.log(100 / percent) + 1e-9 if percent < 100 else 1e-9
+    band = F.floor(F.log("size") / ratio)
+    total = members.groupBy("component").agg(F.sum("size").alias("total"))
+    placed = members.join(total, "component").withColumn("band", F.explode(
+        F.when(F.col("total") > block_shingles, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    stripes = placed.groupBy("component", "band").agg(F.ceil(F.sum("size") / block_shingles).alias("stripes"))
+    return placed.join(stripes, ["component", "band"]).groupBy("component", "node", "doc_id").agg(
+        F.collect_list(F.struct("band", "stripes")).cast(BLOCKS).alias("blocks"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shingles: int) -> DataFrame:
     """Links between classes whose shingle sets overlap enough."""
     groups = connected_components(possible_links(docs, n, percent))
     members = groups.join(classes.select("node", "size", F.col("first_doc").alias("doc_id")), "node")
-    weights = members.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).alias("stripes"))
-    members = stored(members.select("component", "node", "doc_id").join(weights, "component"), "members")
+    members = stored(_with_blocks(members, percent, block_shingles), "members")
 
     def sets(batches):
         for batch in batches:
             found = [shingles(t.as_py(), n) for t in batch.column("text")]
             keys = [set_key(s)[1] for s in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("component"), batch.column("stripes"), batch.column("node"),
-                 pa.array([s.tobytes() for s in found], pa.binary())], ["component", "stripes", "node", "hashes"],
+                [batch.column("component"), batch.column("blocks"), batch.column("node"),
+                 pa.array([s.tobytes() for s in found], pa.binary())], ["component", "blocks", "node", "hashes"],
             ).filter(pa.array(np.array(keys, np.int64) == batch.column("node").to_numpy()))
 
     rows = (
         docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")  # grows with docs
-        .select("component", "stripes", "node", "text")
-        .mapInArrow(sets, "component long, stripes long, node long, hashes binary")
+        .select("component", "blocks", "node", "text")
+        .mapInArrow(sets, f"component long, blocks {BLOCKS}, node long, hashes binary")
+        .select("component", "node", "hashes", F.inline("blocks"))
         .withColumn("stripe", F.pmod(F.xxhash64("node"), "stripes"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stripes") - 1)))
-        .select("component", F.least("stripe", "other").alias("first"), F.greatest("stripe", "other").alias("second"),
-                "node", "hashes")
+        .select("component", "band", F.least("stripe", "other").alias("first"),
+                F.greatest("stripe", "other").alias("second"), "node", "hashes")
     )
-    block = ["component", "first", "second"]
+    block = ["component", "band", "first", "second"]
     return rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(_true_links(percent), "a long, b long")
 
 
