@@ -155,7 +155,7 @@ def append_disjoint_years(details: DataFrame, folder: str, first_year: int, last
     be in the provenance already; both are checked before anything is written.
     Readers take only years that the newest provenance lists, so its one small
     file makes the new years visible together with their counts. A run that
-    stopped before it leaves folders nobody reads, and the next run replaces them.
+    stopped before it leaves folders nobody reads; the next run sets them aside.
     """
     spark = details.sparkSession
     previous = read_provenance(spark, folder)
@@ -170,8 +170,10 @@ def append_disjoint_years(details: DataFrame, folder: str, first_year: int, last
     for name in fs.list_names(staging):
         if name.startswith("data_year="):
             target = f"{folder}/data/{name}"
-            if fs.exists(target) and not fs.rename(target, f"{staging}/_replaced-{name}"):
-                raise BaselineError(f"cannot replace what a stopped run left at {target}")
+            if fs.exists(target):
+                fs.mkdirs(f"{folder}/_unlisted")
+                if not fs.rename(target, f"{folder}/_unlisted/{name}-{uuid.uuid4().hex[:8]}"):
+                    raise BaselineError(f"cannot set aside what a stopped run left at {target}")
             if not fs.rename(f"{staging}/{name}", target):
                 raise BaselineError(f"cannot move {name} into the baseline")
     stored = _read_years(spark, folder, range(first_year, last_year + 1))

@@ -69,7 +69,7 @@ def test_baseline_append_refuses_overlap(spark, sf001, small, scratch):
     assert stored.count() == per_year.agg(F.sum("event_count")).first()[0]
     with pytest.raises(baseline.BaselineError):
         baseline.append_disjoint_years(details, folder, 2024, 2025)
-    # A run that stopped before its provenance left this folder; nobody reads it and the next run replaces it.
+    # A run that stopped before its provenance left this folder; nobody reads it and the next run sets it aside.
     shutil.copytree(f"{folder}/data/data_year=2024", f"{folder}/data/data_year=2025")
     assert baseline.read_baseline(spark, folder).count() == stored.count()
     whole = baseline.append_disjoint_years(details, folder, 2025, 2026)
