@@ -170,8 +170,8 @@ def train(docs: DataFrame, max_docs: int = 4000, per_doc: int = 5) -> Network |
     """Learn the languages of labelled documents (text, lang, doc_id) from a bounded sample.
 
     The sample is `max_docs` documents with the smallest hashes, and of each up to
-    `per_doc` windows spread over its text. Rows without text or lang are left
-    out. Returns None if no row is left.
+    `per_doc` windows spread over its text. Rows without doc_id, text or lang are
+    left out, and of rows that repeat a doc_id one is taken. Returns None if no row is left.
     """
 
     def cut(batches):
@@ -185,13 +185,14 @@ def train(docs: DataFrame, max_docs: int = 4000, per_doc: int = 5) -> Network |
                 [batch.column("lang").take(pa.array(owner[rows])), pa.array([codes[r].tobytes() for r in rows], pa.binary()),
                  pa.array(lengths[rows])], ["lang", "codes", "length"])
 
-    known = docs.where("text is not null and lang is not null")
-    chosen = known.select("doc_id", F.xxhash64("doc_id").alias("key")).orderBy("key").limit(max_docs).agg(
-        F.max("key")).first()[0]
+    known = docs.where("doc_id is not null and text is not null and lang is not null")
+    keys = known.select(F.xxhash64("doc_id").alias("key")).distinct()
+    chosen = keys.orderBy("key").limit(max_docs).agg(F.max("key")).first()[0]
     if chosen is None:
         return None
     rows = (
-        known.where(F.xxhash64("doc_id") <= chosen).select("lang", "text")
+        known.where(F.xxhash64("doc_id") <= chosen).groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("one"))
+        .select("one.lang", "one.text")
         .mapInArrow(cut, "lang string, codes binary, length long").toPandas().sort_values(["lang", "codes"])
     )
     languages = sorted(set(rows["lang"]))

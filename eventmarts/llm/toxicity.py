@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmarts.llm.common import is_held_out
+from eventmarts.llm.common import is_held_out, stored
 from eventmarts.storage import read_table
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -211,13 +211,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Grammar
     leave out documents that must stay unseen. The rows are those with the
     smallest hashes of their doc_id, so reruns take the same ones. Labels
     without a doc_id or value are ignored; a document labelled both ways counts
-    as toxic. Without both kinds of label the general grammar is returned.
+    as toxic, and of rows that repeat a doc_id one is taken. Without both kinds of label the general grammar is returned.
     """
     sample_ids = (
         labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(sample_ids), "doc_id").select("text", "toxic")
+    sample = stored(
+        docs.select("doc_id", "text").join(F.broadcast(sample_ids), "doc_id").groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text")).select("text", "toxic"), "labelled_sample")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Grammar()
