@@ -1,18 +1,16 @@
 """Benchmark decontamination: find training passages that copy test items, edited copies included.
 
-Word n-grams of the test items are counted in the whole corpus. The rarest ones
-of each item are its seeds. A passage around the seeds found in a document is
-joined to the items with these seeds and aligned with each by Smith-Waterman,
-word by word, so that replaced, added and missing words only lower the score.
+All word n-grams of the test items are seeds. A passage around the seeds found in
+a document is joined to every item that has one of them and aligned with it by
+Smith-Waterman, word by word, so that replaced, added and missing words only
+lower the score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmarts.llm.common import stored
@@ -73,22 +71,6 @@ def item_seeds(items: DataFrame, n: int) -> DataFrame:
         explode, "item_id long, seed long, length long, words binary")
 
 
-def seed_frequencies(docs: DataFrame, known: SeedFilter, n: int) -> DataFrame:
-    """In how many documents each n-gram of the items occurs: seed, n_docs."""
-
-    def count(batches):
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                runs = run_hashes(plain_words(text.as_py()), n)
-                seen.update(set(runs[known.holds(runs)].view(np.int64).tolist()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())], ["seed", "n_docs"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, n_docs long")
-    return counts.groupBy("seed").agg(F.sum("n_docs").alias("n_docs"))
-
-
 def passages(docs: DataFrame, known: SeedFilter, n: int, margin: int) -> DataFrame:
     """Word windows around the seeds in each document: doc_id, text_key, first_word, words, seeds.
 
@@ -118,7 +100,10 @@ def passages(docs: DataFrame, known: SeedFilter, n: int, margin: int) -> DataFra
 
 
 def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """Score of the best local alignment of two word sequences, and the passage word that it ends before."""
+    """Score of the best local alignment of two word sequences, and the passage word that it ends before.
+
+    Of equally good alignments, the one that ends first counts.
+    """
     slope = np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1, np.int64)
     best, end = 0, 0
@@ -128,25 +113,44 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
         above = np.maximum(above, 0)
         row = np.maximum.accumulate(above - GAP * slope) + GAP * slope
         top = int(row.argmax())
-        if row[top] > best:
+        if row[top] > best or (row[top] == best and top < end):
             best, end = int(row[top]), top
     return best, end
 
 
-def _align(batches):
-    for batch in batches:
-        scores, starts, ends = [], [], []
-        for item, passage, first in zip(*(batch.column(c) for c in ("item_words", "words", "first_word"))):
-            a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (item, passage))
-            score, end = best_alignment(a, b)
-            _, back = best_alignment(a[::-1], b[:end][::-1])
-            scores.append(score / (MATCH * len(a)))
-            starts.append(first.as_py() + end - back)
-            ends.append(first.as_py() + end)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), batch.column("item_id"), pa.array(scores, pa.float64()),
-             pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
-            ["doc_id", "text_key", "item_id", "score", "start_word", "end_word"])
+def copies(item: np.ndarray, passage: np.ndarray, least_score: float) -> list[tuple[float, int, int]]:
+    """Score, start and end (exclusive) of each place in a passage that copies an item."""
+    found, parts = [], [(0, len(passage))]
+    while parts:
+        first, last = parts.pop()
+        part = passage[first:last]
+        if np.isin(item, part).mean() < least_score:  # no alignment can score more than this share
+            continue
+        score, end = best_alignment(item, part)
+        share = score / (MATCH * len(item))
+        if not score or share < least_score:
+            continue
+        _, back = best_alignment(item[::-1], part[:end][::-1])
+        found.append((share, first + end - back, first + end))
+        parts += [(first, first + end - back), (first + end, last)]
+    return found
+
+
+def _align(least_score: float):
+    def align(batches):
+        for batch in batches:
+            rows = []
+            for doc, key, item_id, item, passage, first in zip(*(batch.column(c).to_pylist() for c in (
+                    "doc_id", "text_key", "item_id", "item_words", "words", "first_word"))):
+                for score, start, end in copies(*(np.frombuffer(x, np.uint64) for x in (item, passage)), least_score):
+                    rows.append((doc, key, item_id, score, first + start, first + end))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
+                    ["doc_id", "text_key", "item_id", "score", "start_word", "end_word"])
+
+    return align
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, least_score: float = 0.5) -> DataFrame:
@@ -157,30 +161,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, least_score: float
     has doc_id and text, `items` item_id and text; other columns are ignored,
     ids are integers or null. Items shorter than `n` words are one seed as a
     whole. Null and empty texts match nothing. Rows that repeat a document are
-    each searched; equal passages of equal rows are reported once.
+    each searched; equal passages of equal rows are reported once. A copy is found
+    if at least `n` consecutive words of the item are left in it.
     """
     seeds = stored(item_seeds(items, n), "item_seeds")
-    counts = seed_frequencies(docs, SeedFilter(seeds), n)
-    rarity = Window.partitionBy("item_id").orderBy(F.coalesce("n_docs", F.lit(0)), "seed")
-    of_item = Window.partitionBy("item_id")
-    rare = stored(
-        seeds.join(counts, "seed", "left").withColumn("rank", F.row_number().over(rarity))
-        .withColumn("n_seeds", F.count("*").over(of_item)).where("rank <= greatest(8, n_seeds / 2)")
-        .select("item_id", "seed", "length", F.col("words").alias("item_words")), "rare_seeds")
-    longest = rare.agg(F.max("length")).first()[0] or 1
+    longest = seeds.agg(F.max("length")).first()[0] or 1
     found = stored(
-        passages(docs, SeedFilter(rare), n, longest).withColumn("passage", F.xxhash64("text_key", "doc_id", "first_word"))
+        passages(docs, SeedFilter(seeds), n, longest).withColumn("passage", F.xxhash64("text_key", "doc_id", "first_word"))
         .dropDuplicates(["passage"]), "passages")
     pairs = (
-        found.select("passage", F.explode("seeds").alias("seed")).join(rare.select("item_id", "seed"), "seed")
+        found.select("passage", F.explode("seeds").alias("seed")).join(seeds.select("item_id", "seed"), "seed")
         .select("passage", "item_id").distinct()
     )
-    item_words = rare.select("item_id", "item_words").distinct()
+    item_words = seeds.select("item_id", F.col("words").alias("item_words")).distinct()
     return (
         found.drop("seeds").join(pairs, "passage").join(item_words, "item_id")
         .select("doc_id", "text_key", "first_word", "words", "item_id", "item_words")
-        .mapInArrow(_align, "doc_id long, text_key long, item_id long, score double, start_word long, end_word long")
-        .where(F.col("score") >= least_score)
+        .mapInArrow(_align(least_score),
+                    "doc_id long, text_key long, item_id long, score double, start_word long, end_word long")
     )
 
 

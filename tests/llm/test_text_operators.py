@@ -69,6 +69,17 @@ def test_exact_and_edited_benchmark_copies_are_found(spark, docs_of):
     assert find_leaks(docs_of(rows), table.where("false")).count() == 0
 
 
+def test_copies_with_many_edits_are_found(spark, docs_of):
+    items = [(i, sentence(40)) for i in range(1, 6)]
+    edited = {i: " ".join("changed" if k % 5 == 4 else w for k, w in enumerate(text.split())) for i, text in items}
+    every_fourth = " ".join("changed" if k % 4 == 3 else w for k, w in enumerate(items[0][1].split()))
+    rows = [(i, f"{sentence(60)} {text} {sentence(60)}") for i, text in edited.items()]
+    rows += [(6, f"{sentence(60)} {every_fourth}"), (7, f"{items[0][1]} {sentence(20)} {items[0][1]}"), (8, sentence(90))]
+    found = find_leaks(docs_of(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 1), (7, 1), (7, 1)]
+    assert sorted((r.start_word, r.end_word) for r in found if r.doc_id == 7) == [(0, 40), (60, 100)]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
