@@ -26,15 +26,18 @@ BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 def sentence_runs(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and end (exclusive) of a text's runs.
 
-    From each sentence on, the shortest run of two or more sentences with
-    `least_words` words is taken. Case and white space do not count.
+    A sentence with `least_words` words is a run of its own. From each sentence on,
+    the shortest run of two or more sentences with as many words is taken too,
+    unless its sentences are runs themselves. Case and white space do not count.
     """
     sentences = [s.lower().split() for s in BREAK.split(text)]
     totals = np.cumsum([0, *map(len, sentences)])
     starts = np.arange(len(sentences))
     ends = np.maximum(starts + 2, np.searchsorted(totals, totals[:-1] + least_words))
-    fits = ends <= len(sentences)
-    starts, ends = starts[fits], ends[fits]
+    alone = np.diff(totals) >= least_words
+    fits = (ends <= len(sentences)) & ~(alone & np.append(alone[1:], False))
+    starts = np.concatenate([starts[fits], np.flatnonzero(alone)])
+    ends = np.concatenate([ends[fits], np.flatnonzero(alone) + 1])
     if not len(starts):
         return np.zeros(0, np.uint64), starts, ends
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(s)) for s in sentences], np.uint64)

@@ -34,6 +34,17 @@ def test_later_copies_of_a_passage_go(docs_of):
     assert without_repeats(docs_of([])).count() == 0
 
 
+def test_later_copies_of_one_long_sentence_go(docs_of):
+    shared, unmarked, short = sentence(60), sentence(20).rstrip("."), sentence(6)
+    own = [sentence(11) for _ in range(8)]
+    rows = [(1, f"{own[0]} {shared} {own[1]}"), (2, f"{own[2]} {shared} {own[3]}"), (3, shared),
+            (4, f"{own[4]}\n{unmarked}\n{own[5]}"), (5, f"{own[6]}\n{unmarked}\n{own[7]}"),
+            (6, f"{own[0][:9]}. {short}"), (7, f"{own[1][:9]}. {short}")]
+    found = {r.doc_id: r for r in without_repeats(docs_of(rows), changed_only=True).collect()}
+    assert {i: (r.text.split(), r.removed, r.first_docs) for i, r in found.items()} == {
+        2: (f"{own[2]} {own[3]}".split(), 1, [1]), 3: ([], 1, [1]), 5: (f"{own[6]} {own[7]}".split(), 1, [4])}
+
+
 def plain_alignment(a, b):
     score = np.zeros((len(a) + 1, len(b) + 1), int)
     for i in range(len(a)):
