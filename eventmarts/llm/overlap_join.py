@@ -37,19 +37,19 @@ def set_key(hashes: np.ndarray) -> tuple[bytes, int]:
 
 
 def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
-    """The size and key of each document's shingle set: doc_id, size, set_key, node."""
+    """The size and key of each document's shingle set: doc_id, text_key (the text's hash), size, set_key, node."""
 
     def describe(batches):
         for batch in batches:
             found = [shingles(text.as_py(), n) for text in batch.column("text")]
             keys = [set_key(s) for s in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in found], pa.int64()),
                  pa.array([k for k, _ in keys], pa.binary()), pa.array([k for _, k in keys], pa.int64())],
-                ["doc_id", "size", "set_key", "node"])
+                ["doc_id", "text_key", "size", "set_key", "node"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, size long, set_key binary, node long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        describe, "doc_id long, text_key long, size long, set_key binary, node long")
 
 
 class Parts:
@@ -234,6 +234,21 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shin
     return rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(_true_links(percent), "a long, b long")
 
 
+def _grouped_rows(docs: DataFrame, n: int, percent: int, block_shingles: int = 4_000_000) -> DataFrame:
+    """The group of each row: doc_id, text_key, n_shingles, component_id."""
+    sets = stored(shingle_sets(docs, n), "shingle_sets")
+    classes = stored(
+        sets.where("size > 0").groupBy("set_key", "node").agg(
+            F.min("doc_id").alias("first_doc"), F.max("size").alias("size")), "classes")
+    groups = connected_components(_links(docs, classes, n, percent, block_shingles))
+    grouped = classes.select("set_key", "node", "first_doc").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    lowest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    named = stored(grouped.join(lowest, "component").select("set_key", "component_id"), "named")
+    return sets.select("doc_id", "text_key", "size", "set_key").join(named, "set_key", "left").select(
+        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def overlap_groups(
     docs: DataFrame, n: int = 3, percent: int = 90, block_shingles: int = 4_000_000,
 ) -> DataFrame:
@@ -247,29 +262,21 @@ def overlap_groups(
     with their own text. A set that only rows without a doc_id have links with
     its copies alone.
     """
-    sets = stored(shingle_sets(docs, n), "shingle_sets")
-    classes = stored(
-        sets.where("size > 0").groupBy("set_key", "node").agg(
-            F.min("doc_id").alias("first_doc"), F.max("size").alias("size")), "classes")
-    groups = connected_components(_links(docs, classes, n, percent, block_shingles))
-    grouped = classes.select("set_key", "node", "first_doc").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    lowest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = stored(grouped.join(lowest, "component").select("set_key", "component_id"), "named")
-    return sets.select("doc_id", "size", "set_key").join(named, "set_key", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _grouped_rows(docs, n, percent, block_shingles).drop("text_key")
 
 
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Documents without near copies: of each linked group, the row with the smallest doc_id stays.
 
-    Rows that repeat both doc_id and text count as copies too. All columns of
-    `docs` are kept.
+    Rows that repeat both doc_id and text count as copies too. Rows that share a
+    doc_id but not the text are judged each by its own text; those of a group's
+    smallest doc_id all stay. All columns of `docs` are kept.
     """
-    copies = overlap_groups(docs, n, percent).where("component_id <> doc_id").select("doc_id").distinct()
+    copies = _grouped_rows(docs, n, percent).where("component_id <> doc_id").select(
+        "doc_id", F.col("text_key").alias("_text_hash")).distinct()
     same = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
     return (
-        docs.join(copies, "doc_id", "left_anti").select(*docs.columns, F.xxhash64("text").alias("_text_hash"))
+        docs.withColumn("_text_hash", F.xxhash64("text")).join(copies, ["doc_id", "_text_hash"], "left_anti")
         .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
     )
 

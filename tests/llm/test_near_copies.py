@@ -70,6 +70,12 @@ def test_one_document_of_each_group_stays(docs_of):
     assert keep_one_per_group(docs_of([])).count() == 0
 
 
+def test_a_copy_does_not_remove_other_texts_of_its_doc_id(docs_of):
+    copied, other = (" ".join(f"{w}{i}" for i in range(50)) for w in "ab")
+    kept = keep_one_per_group(docs_of([(1, copied), (2, copied), (2, other)]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, copied), (2, other)]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
