@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.storage import new_run_folder
+from eventmarts.storage import FileSystem, new_run_folder
 
 #: Runs of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to the shared work folder and read it back.
 
@@ -24,7 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     folder = new_run_folder(spark, f"corpus/{name}")
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    result = spark.read.schema(df.schema).parquet(folder)
+    _folders[result] = folder
+    return result
+
+
+def discard(df: DataFrame) -> None:
+    """Remove what `stored` wrote for this DataFrame, once nothing reads it any more."""
+    folder = _folders.pop(df)
+    FileSystem(df.sparkSession, folder).delete_own(folder)
 
 
 def is_held_out(doc_id: Column) -> Column:
