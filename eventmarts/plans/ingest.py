@@ -23,12 +23,13 @@ from eventmarts.functions import (
     with_utc_instant,
 )
 from eventmarts.plans import pipeline as P
-from eventmarts.schemas import RAW_CONFIRMED_COLUMNS, REPORT_LINE_COLUMNS
+from eventmarts.schemas import RAW_CONFIRMED_COLUMNS, RAW_CONFIRMED_SCHEMA, RAW_PRELIMINARY_SCHEMA, REPORT_LINE_COLUMNS
 from eventmarts.sources import archive, baseline
 from eventmarts.sources.confirmed import filter_confirmed_scope, load_raw_confirmed, write_raw_confirmed
 from eventmarts.sources.feed_csv import scan_feed_csv, write_feed_csv
 from eventmarts.sources.preliminary import dedup_reports, filter_preliminary_scope, with_report_ids
-from eventmarts.storage import FileSystem, new_run_folder, read_table
+from eventmarts.standing import StandingTable
+from eventmarts.storage import FileSystem, new_run_folder, read_table, work_root
 
 NUMERIC_FEED_COLUMNS = (
     "tor_length", "tor_width", "begin_lat", "begin_lon", "end_lat", "end_lon", "injuries_direct", "deaths_direct",
@@ -128,12 +129,20 @@ def year_coverage_job(spark: SparkSession, tables_dir: str, first_year: int = 19
     return archive.year_coverage(listings, revisions, first_year, last_year, as_of_year, strict)
 
 
-def load_raw_confirmed_job(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
-    """Write the raw confirmed table and return its rows."""
-    folder = new_run_folder(spark, "raw_confirmed")
-    write_raw_confirmed(P.raw_confirmed(spark, tables_dir, provenance=True),
-                        f"{folder}/raw_confirmed", mode)
-    return spark.read.parquet(f"{folder}/raw_confirmed").select(*RAW_CONFIRMED_COLUMNS)
+def load_raw_confirmed_job(spark: SparkSession, tables_dir: str, mode: str = "overwrite",
+                           folder: str | None = None) -> DataFrame:
+    """Load the raw confirmed table and return its rows.
+
+    The table stands in `folder` (by default in one place under the shared work
+    folder). `overwrite` replaces it in one step, `append` adds to its rows.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    table = StandingTable(spark, folder or f"{work_root(spark)}/eventmarts/tables/raw_confirmed",
+                          RAW_CONFIRMED_SCHEMA, ("data_year",))
+    rows = P.raw_confirmed(spark, tables_dir, provenance=True)
+    generation = table.replace(rows) if mode == "overwrite" else table.append(rows)
+    return table.read(generation).select(*RAW_CONFIRMED_COLUMNS)
 
 
 def incremental_report_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,12 +153,10 @@ def incremental_report_extract_job(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def load_raw_preliminary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the raw preliminary table (replacing it) and return its rows."""
-    folder = new_run_folder(spark, "raw_preliminary")
-    confirmed = P.raw_confirmed(spark, tables_dir)
-    P.raw_preliminary(spark, tables_dir, confirmed).write.mode("overwrite").parquet(f"{folder}/raw_preliminary")
-    return spark.read.parquet(f"{folder}/raw_preliminary")
+def load_raw_preliminary_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Replace the raw preliminary table, which stands like the confirmed one, and return its rows."""
+    table = StandingTable(spark, folder or f"{work_root(spark)}/eventmarts/tables/raw_preliminary", RAW_PRELIMINARY_SCHEMA)
+    return table.read(table.replace(P.raw_preliminary(spark, tables_dir, P.raw_confirmed(spark, tables_dir))))
 
 
 def scan_feed_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:

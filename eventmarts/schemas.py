@@ -42,6 +42,11 @@ RAW_CONFIRMED_COLUMNS: tuple[str, ...] = (
     "property_damage_usd", "crop_damage_usd", "event_narrative", "source_url",
 )
 
+# The stored raw confirmed table: its columns, and the archive file that each row came from.
+RAW_CONFIRMED_SCHEMA = struct(
+    *[(name, D if name.endswith("_usd") else S) for name in RAW_CONFIRMED_COLUMNS], ("file_name", S), ("data_year", I),
+)
+
 RAW_PRELIMINARY_SCHEMA = struct(
     ("report_id", S), ("valid_at", S), ("report_type", S), ("state", S), ("county", S),
     ("city", S), ("source", S), ("remark", S), ("latitude", D), ("longitude", D), ("wfo", S),

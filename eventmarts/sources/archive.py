@@ -25,6 +25,12 @@ def data_year_of(file_name: Column | str) -> Column:
     return F.when(year != "", year.cast("int"))
 
 
+def revision_of(file_name: Column | str) -> Column:
+    """The `_cYYYYMMDD` revision of an archive file name as eight digits, NULL when absent."""
+    revision = F.regexp_extract(col_of(file_name), r"_c(\d{8})", 1)
+    return F.when(revision != "", revision)
+
+
 def newest_files(details: DataFrame) -> DataFrame:
     """(data_year, file_name) of the newest details file of each data year.
 
