@@ -16,6 +16,8 @@ from eventmarts.storage import FileSystem, new_run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Spark removes a query's shuffle files as soon as its result is written.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
@@ -23,11 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to the shared work folder and read it back.
 
     Later steps then read files that outlive any executor, instead of
-    repeating the work behind them.
+    repeating the work behind them. The shuffled data behind it is freed.
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, f"corpus/{name}")
-    df.write.parquet(folder)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     result = spark.read.schema(df.schema).parquet(folder)
     _folders[result] = folder
     return result
