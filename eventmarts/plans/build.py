@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmarts.operators.conform import build_event_fact, stage_confirmed, stage_preliminary
+from eventmarts.operators.conform import build_event_fact
 from eventmarts.operators.rollups import annual_counts, county_impact, monthly_seasonality
+from eventmarts.plans.layers import store_views
 from eventmarts.plans.pipeline import DEFAULTS, BuildParameters, raw_confirmed, raw_preliminary
 from eventmarts.quality.checks import enforce_contract
 from eventmarts.quality.report import BuildTables, fused_quality_report
@@ -68,18 +69,26 @@ def write_raw_tables(spark: SparkSession, tables_dir: str, folder: str,
     return confirmed, preliminary
 
 
+def stored_fact(spark: SparkSession, tables_dir: str, folder: str,
+                params: BuildParameters = DEFAULTS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw confirmed, raw preliminary and fact, each derived once and read back, for jobs that read them repeatedly."""
+    confirmed, preliminary = write_raw_tables(spark, tables_dir, folder, params)
+    write_fact(build_event_fact(confirmed.select(*RAW_CONFIRMED_COLUMNS), preliminary, intensity_dimension(spark)),
+               f"{folder}/fact")
+    return confirmed, preliminary, read_fact(spark, f"{folder}/fact")
+
+
 def build_marts(spark: SparkSession, tables_dir: str, folder: str, params: BuildParameters = DEFAULTS,
                 run_checks: bool = True) -> Build:
     """Build every relation into `folder` and check it.
 
-    Order: raw tables, intensity dimension, fact (its columns and types are
+    Order: raw tables, staged views over them, intensity dimension, fact (its columns and types are
     checked before it is written; a mismatch stops the build and skips the
     rollups), annual, county and seasonality rollups, then the fused quality
     report, stored with the build.
     """
     confirmed, preliminary = write_raw_tables(spark, tables_dir, folder, params)
-    staged_c = stage_confirmed(confirmed)
-    staged_p = stage_preliminary(preliminary)
+    staged_c, staged_p = store_views(confirmed, preliminary, folder, params.env)
     intensity_dimension(spark).write.mode("overwrite").parquet(f"{folder}/dim_intensities")
     dimension = spark.read.parquet(f"{folder}/dim_intensities")
 

@@ -1,8 +1,8 @@
 """Quality-check jobs over a build computed from the feeds.
 
-Each job derives the relations it checks in one lazy plan and returns the
-violating rows; an empty result passes. The fused report runs every check
-over a stored build.
+Each job returns the violating rows; an empty result passes. Checks of one
+relation derive it in one lazy plan; those of several read stored raw tables
+and a stored fact. The fused report runs every check over a stored build.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventmarts.operators import conform as C
 from eventmarts.operators import rollups as R
 from eventmarts.plans import pipeline as P
-from eventmarts.plans.build import build_marts
+from eventmarts.plans.build import build_marts, stored_fact
 from eventmarts.publish.payloads import event_payloads
 from eventmarts.quality import checks as Q
 from eventmarts.quality.report import BuildTables, declared_checks
@@ -21,37 +21,34 @@ from eventmarts.sources.intensity import intensity_dimension
 from eventmarts.storage import new_run_folder
 
 
-def lazy_build(spark: SparkSession, tables_dir: str, params: P.BuildParameters = P.DEFAULTS) -> BuildTables:
-    """Every relation of a build as lazy DataFrames over the feeds."""
-    confirmed = P.raw_confirmed(spark, tables_dir, params)
-    preliminary = P.raw_preliminary(spark, tables_dir, confirmed, params)
-    dimension = intensity_dimension(spark)
-    fact = C.build_event_fact(confirmed, preliminary, dimension)
+def checked_tables(spark: SparkSession, tables_dir: str, params: P.BuildParameters = P.DEFAULTS) -> BuildTables:
+    """Every relation of a build: raw tables and fact stored once, the others as lazy DataFrames over them."""
+    confirmed, preliminary, fact = stored_fact(spark, tables_dir, new_run_folder(spark, "checks"), params)
     return BuildTables(
         raw_confirmed=confirmed, raw_preliminary=preliminary, stage_confirmed=C.stage_confirmed(confirmed),
-        stage_preliminary=C.stage_preliminary(preliminary), dimension=dimension, fact=fact,
+        stage_preliminary=C.stage_preliminary(preliminary), dimension=intensity_dimension(spark), fact=fact,
         annual=R.annual_counts(fact), county=R.county_impact(fact), seasonality=R.monthly_seasonality(fact),
     )
 
 
 def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs in the declared not-null columns of the fact and both staged tables."""
-    return declared_checks(spark, lazy_build(spark, tables_dir))["check_not_null"]
+    return declared_checks(spark, checked_tables(spark, tables_dir))["check_not_null"]
 
 
 def check_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated values in the declared unique columns."""
-    return declared_checks(spark, lazy_build(spark, tables_dir))["check_unique"]
+    return declared_checks(spark, checked_tables(spark, tables_dir))["check_unique"]
 
 
 def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values outside the declared value lists."""
-    return declared_checks(spark, lazy_build(spark, tables_dir))["check_accepted_values"]
+    return declared_checks(spark, checked_tables(spark, tables_dir))["check_accepted_values"]
 
 
 def check_non_negative_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative casualty counts and rollup measures."""
-    return declared_checks(spark, lazy_build(spark, tables_dir))["check_non_negative"]
+    return declared_checks(spark, checked_tables(spark, tables_dir))["check_non_negative"]
 
 
 def check_grain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +78,7 @@ def check_fields_unset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years where the annual rollup and a recomputation from the fact disagree."""
-    fact = P.event_fact(spark, tables_dir)
+    *_, fact = stored_fact(spark, tables_dir, new_run_folder(spark, "checks"))
     return Q.reconcile_counts(R.annual_counts(fact), fact)
 
 

@@ -17,7 +17,7 @@ from eventmarts.operators import rollups as R
 from eventmarts.operators.ordering import order_for_publication
 from eventmarts.plans import pipeline as P
 from eventmarts.plans.build import build_marts
-from eventmarts.plans.layers import materialize_build
+from eventmarts.plans.layers import document_build, materialize_build
 from eventmarts.publish.payloads import event_payloads
 from eventmarts.publish.release import gated_publish
 from eventmarts.sources.intensity import intensity_dimension
@@ -150,6 +150,12 @@ def materialize_layers_job(spark: SparkSession, tables_dir: str, env: str = "dev
     return materialize_build(spark, build, env)
 
 
+def document_build_job(spark: SparkSession, tables_dir: str, env: str = "dev") -> DataFrame:
+    """Build and store every relation, then list all columns with type and description from the catalog."""
+    materialize_layers_job(spark, tables_dir, env)
+    return document_build(spark, env)
+
+
 def refresh_event_marts_job(spark: SparkSession, tables_dir: str,
                             params: P.BuildParameters = P.DEFAULTS, publication: str | None = None) -> DataFrame:
     """The scheduled refresh: load both feeds, rebuild, check and publish.

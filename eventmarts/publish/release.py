@@ -34,14 +34,19 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def publish_version(fact: DataFrame, folder: str, max_bytes: int | None = config.MAX_SHARD_BYTES,
-                    generated_at: str = config.GENERATED_AT) -> DataFrame:
-    """Write shards and index as a new version and make it current, without any check of the data."""
+                    generated_at: str = config.GENERATED_AT, set_aside: DataFrame | None = None) -> DataFrame:
+    """Write shards and index as a new version and make it current, without any check of the data.
+
+    Events in `set_aside` are stored with the version but not published.
+    """
     spark = fact.sparkSession
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
     target = f"{folder}/versions/{version}"
     shards = write_year_shards(fact, target, max_bytes)
     write_coverage_index(fact, target, generated_at)
+    if set_aside is not None:
+        set_aside.write.parquet(f"{target}/set_aside")
     totals = shards.agg(F.count(F.lit(1)).alias("n"), F.sum("event_count").alias("e")).collect()[0]
     fs = FileSystem(spark, folder)
     fs.mkdirs(f"{folder}/_releases")
@@ -84,12 +89,15 @@ def audit_publication(spark: SparkSession, folder: str, max_bytes: int = config.
     if version is None:
         rules = ("index_version", "index_keys", "no_shards", "no_events")
         return spark.createDataFrame([(rule, None, None) for rule in rules], schema)
-    index = spark.read.text(f"{version}/index.json", wholetext=True).select(
+    fs = FileSystem(spark, folder)
+    has_index = fs.exists(f"{version}/index.json")
+    text = spark.read.text(f"{version}/index.json", wholetext=True) if has_index else spark.createDataFrame(
+        [(None,)], "value string")
+    index = text.select(
         F.json_object_keys("value").alias("keys"),
         F.get_json_object("value", "$.schemaVersion").alias("version"),
         F.from_json("value", "eventYearIndex array<struct<year:int,count:bigint>>").alias("doc"),
     )
-    fs = FileSystem(spark, folder)
     no_row = [F.lit(None).cast("string").alias("file"), F.lit(None).cast("string").alias("event_key")]
     index_rules = index.select(
         F.explode(F.array_compact(F.array(
@@ -138,7 +146,7 @@ def audit_publication(spark: SparkSession, folder: str, max_bytes: int = config.
     whole = spark.range(1).select(
         F.explode(F.array_compact(F.array(
             F.when(F.coalesce(index_total, F.lit(0)) == 0, F.lit("no_events")),
-            F.when(~event_total.eqNullSafe(index_total), F.lit("index_counts")),
+            F.when(F.lit(has_index) & ~event_total.eqNullSafe(index_total), F.lit("index_counts")),
         ))).alias("rule"),
         *no_row,
     )

@@ -42,16 +42,22 @@ def check_not_null(relations: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> D
 
 
 def check_unique(relations: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    """(relation, column_name, value, row_count) for each non-NULL value seen more than once."""
-    frames = [
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .select(F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "value", "row_count")
-        for relation, column, df in relations
-    ]
-    return union_all(frames)
+    """(relation, column_name, value, row_count) for each non-NULL value seen more than once.
+
+    The values of all relations are counted in one aggregation, and each relation is read once.
+    """
+    columns: dict[str, list[str]] = {}
+    for relation, column, _ in relations:
+        columns.setdefault(relation, []).append(column)
+    frames = []
+    for relation, df in {relation: df for relation, _, df in relations}.items():
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                           for c in columns[relation]])
+        frames.append(df.select(F.lit(relation).alias("relation"), F.inline(values)))
+    return (
+        union_all(frames).where(F.col("value").isNotNull()).groupBy("relation", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    )
 
 
 def check_accepted_values(relations: list[tuple[str, str, DataFrame, tuple[str, ...]]]) -> DataFrame:

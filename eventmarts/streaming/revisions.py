@@ -4,7 +4,8 @@ Each landed archive file is merged by data year. A large file may arrive as
 several part files in different batches, so rows are stored per (data_year,
 file_name, batch) with dynamic partition overwrite: replaying a batch rewrites
 the same folder, and later parts add to earlier ones. A revision log records
-the file. The current table is the rows of the greatest logged file of each
+the file and a digest of each part's rows, by which a part that is delivered
+again is known and left out. The current table is the rows of the greatest logged file of each
 year, so a newer revision replaces its year in one step (the log append), an
 older one changes nothing, and arrival order does not matter.
 """
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmarts import config
+from eventmarts.operators.releases import content_hash
+from eventmarts.schemas import RAW_CONFIRMED_SCHEMA
 from eventmarts.sources.archive import data_year_of
 from eventmarts.sources.confirmed import DETAIL_COLUMNS, load_raw_confirmed
-from eventmarts.storage import FileSystem
+from eventmarts.storage import FileSystem, checkpointed
 
 DETAILS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in DETAIL_COLUMNS])
 
@@ -31,10 +34,30 @@ def loaded_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(log).groupBy("data_year").agg(F.max("file_name").alias("file_name"))
 
 
+def new_parts(batch: DataFrame, folder: str) -> DataFrame:
+    """(file_name, landed_part, digest) of each part of an archive file that was not merged before.
+
+    The digest sums up hashes of the part's rows, so it does not depend on their
+    order. Of equal parts in one batch the first counts.
+    """
+    spark = batch.sparkSession
+    rows = F.sum(content_hash(list(DETAIL_COLUMNS)).cast("decimal(38,0)")).cast("string")
+    parts = batch.groupBy("file_name", "landed_part").agg(F.concat_ws(":", F.count("*"), rows).alias("digest"))
+    parts = parts.groupBy("file_name", "digest").agg(F.min("landed_part").alias("landed_part"))
+    if FileSystem(spark, folder).exists(f"{folder}/revisions"):
+        parts = parts.join(spark.read.parquet(f"{folder}/revisions"), ["file_name", "digest"], "left_anti")
+    return parts
+
+
 def merge_batch(batch: DataFrame, folder: str, batch_id: int, as_of_year: int = config.AS_OF_YEAR) -> None:
-    """Merge the archive files, or parts of them, in one batch into the raw table by data year."""
+    """Merge the archive files, or parts of them, in one batch into the raw table by data year.
+
+    `landed_part` names the delivered file that a row came in.
+    """
     spark = batch.sparkSession
-    files = batch.select("file_name").distinct().select(data_year_of("file_name").alias("data_year"), "file_name")
+    parts = checkpointed(new_parts(batch, folder))
+    batch = batch.join(parts, ["file_name", "landed_part"], "left_semi")
+    files = parts.select("file_name").distinct().select(data_year_of("file_name").alias("data_year"), "file_name")
     newest = files.groupBy("data_year").agg(F.max("file_name").alias("file_name"))
     current = loaded_revisions(spark, folder).withColumnRenamed("file_name", "loaded")
     newer = [
@@ -49,8 +72,8 @@ def merge_batch(batch: DataFrame, folder: str, batch_id: int, as_of_year: int =
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("data_year", "file_name", "batch").parquet(f"{folder}/rows")
     )
-    spark.createDataFrame([(f,) for f in newer], "file_name string").select(
-        data_year_of("file_name").alias("data_year"), "file_name",
+    parts.where(F.col("file_name").isin(*newer)).select(
+        data_year_of("file_name").alias("data_year"), "file_name", "digest",
     ).write.mode("append").parquet(f"{folder}/revisions")
 
 
@@ -59,7 +82,7 @@ def current_raw_confirmed(spark: SparkSession, folder: str) -> DataFrame:
     if not FileSystem(spark, folder).exists(f"{folder}/rows"):
         empty = spark.createDataFrame([], DETAILS_SCHEMA)
         return load_raw_confirmed(empty, newest_only=False, provenance=True)
-    rows = spark.read.parquet(f"{folder}/rows").drop("batch")
+    rows = spark.read.schema(RAW_CONFIRMED_SCHEMA).parquet(f"{folder}/rows").select(*RAW_CONFIRMED_SCHEMA.names)
     return rows.join(F.broadcast(loaded_revisions(spark, folder)), ["data_year", "file_name"], "left_semi")
 
 
@@ -67,7 +90,7 @@ def merge_confirmed_revisions(spark: SparkSession, landing: str, folder: str,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Stream landed archive files into the raw table and return its current rows."""
     stream = spark.readStream.schema(DETAILS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        landing)
+        landing).select("*", F.col("_metadata.file_path").alias("landed_part"))
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, folder, batch_id))
         .option("checkpointLocation", f"{folder}/_checkpoint")

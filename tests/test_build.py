@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventmarts.operators import rollups as R
+from eventmarts.operators.conform import stage_confirmed, stage_preliminary
 from eventmarts.plans import ingest, marts
 from eventmarts.plans import pipeline as P
 from eventmarts.plans.build import build_marts
-from eventmarts.plans.layers import materialize_build
+from eventmarts.plans.layers import UndocumentedColumns, document_build, materialize_build
 from eventmarts.publish.payloads import PAYLOAD_FIELDS, event_payloads
 from eventmarts.sources import archive
 
@@ -27,8 +29,24 @@ def test_build_relations_match_their_jobs(spark, small, scratch):
     rows = {(r.namespace, r.relation): (r.kind, r.row_count) for r in stored.collect()}
     assert rows[("test_marts", "build_event_fact")] == ("table", fact.count())
     assert rows[("test_staging", "stage_confirmed")][0] == "view"
-    assert spark.table("test_marts.build_event_fact").schema["occurred_at"].metadata.get("comment")
-    assert spark.table("test_staging_stage_confirmed").count() == counts["stg_confirmed"][1]
+    for name, staged in (("stage_confirmed", stage_confirmed(build.tables.raw_confirmed)),
+                         ("stage_preliminary", stage_preliminary(build.tables.raw_preliminary))):
+        view = spark.table(f"test_staging.{name}")
+        assert view.dtypes == staged.dtypes
+        assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, staged.collect()), key=repr)
+
+
+def test_stored_relations_are_described(spark, small, scratch):
+    build = build_marts(spark, small, f"{scratch}/build", run_checks=False)
+    materialize_build(spark, build, env="docs")
+    columns = document_build(spark, env="docs").collect()
+    described = {(r.relation, r.column_name): (r.position, r.data_type, r.description) for r in columns}
+    assert len(described) == len(columns) == 21 + 24 + 7 + 36 + 4 + 7 + 6
+    assert described["build_event_fact", "occurred_at"][:2] == (3, "timestamp_ntz")
+    assert all(text.strip() for _, _, text in described.values())
+    spark.sql("ALTER TABLE docs_marts.annual_counts ALTER COLUMN year COMMENT ' '")
+    with pytest.raises(UndocumentedColumns, match="annual_counts.year"):
+        document_build(spark, env="docs")
 
 
 def test_refresh_stages(spark, small):

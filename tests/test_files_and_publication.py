@@ -155,6 +155,9 @@ def test_audit_finds_each_fault(spark, small, scratch):
     for budget in (config.MAX_SHARD_BYTES, None):
         publish_version(fact, f"{scratch}/{budget}", budget)
         assert audit(f"{scratch}/{budget}") == expected
+    unindexed = f"{scratch}/None"
+    os.remove(f"{current_version(spark, unindexed)}/index.json")
+    assert audit(unindexed) == {**expected, "index_version": 1, "index_keys": 1, "no_events": 1}
     folder = f"{scratch}/{config.MAX_SHARD_BYTES}"
     assert audit(folder, max_bytes=3000)["shard_size"] > 0
     version = current_version(spark, folder)

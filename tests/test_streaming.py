@@ -77,6 +77,18 @@ def test_parts_of_an_archive_file_may_arrive_apart(spark, small, scratch):
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
 
 
+def test_a_repeated_delivery_changes_nothing(spark, small, scratch):
+    details = P.details(spark, small)
+    landing, state = f"{scratch}/archive", f"{scratch}/merged"
+    newest = P.raw_confirmed(spark, small, provenance=True).agg(F.max("file_name")).first()[0]
+    for i in range(3):
+        land(details, landing, F.col("file_name") == newest)
+        if i != 1:  # the second copy arrives in one batch with the third
+            merged = merge_confirmed_revisions(spark, landing, state, max_files_per_trigger=5)
+            expected = P.raw_confirmed(spark, small, provenance=True).where(F.col("file_name") == newest).select(*merged.columns)
+            assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
 def test_no_report_is_admitted_without_a_confirmed_time(spark, small, scratch):
     from eventmarts.streaming.reports import stream_preliminary_fact
 
