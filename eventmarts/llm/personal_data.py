@@ -26,7 +26,7 @@ LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: What addresses, cards and telephone numbers consist of, and their forms.
 NUMERIC = re.compile(r"[0-9 ().+-]*")
-ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?:[ :#]|number|no\.?)*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
@@ -46,6 +46,12 @@ def passes_mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _in_range(address: str) -> bool:
+    """Whether no part of a network address exceeds 255; parts may be of any length."""
+    parts = [part.lstrip("0") for part in address.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -68,7 +74,7 @@ def _numbers(text: str, at: int, free: int, found: list[Span]) -> int:
         return free
     end = NUMERIC.match(text, at).end()
     if end - at >= 7:
-        found += [("ip", *m.span()) for m in ADDRESS.finditer(text, at, end) if max(map(int, m[0].split("."))) <= 255]
+        found += [("ip", *m.span()) for m in ADDRESS.finditer(text, at, end) if _in_range(m[0])]
         for m in CARD.finditer(text, at, end):
             digits = _digits(m[0])
             if 16 <= len(digits) <= 19 and passes_luhn(digits):
