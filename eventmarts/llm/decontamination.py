@@ -53,7 +53,7 @@ class SeedFilter:
 
 
 def item_seeds(items: DataFrame, n: int) -> DataFrame:
-    """Every word n-gram of the test items: item_id, seed, length (of the item, in words), words."""
+    """Every word n-gram of the test items: item_id, seed, length (of the item, in words)."""
 
     def explode(batches):
         for batch in batches:
@@ -63,12 +63,33 @@ def item_seeds(items: DataFrame, n: int) -> DataFrame:
                 if len(seeds):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([item] * len(seeds), pa.int64()), pa.array(seeds),
-                         pa.array([len(words)] * len(seeds), pa.int64()),
-                         pa.array([words.tobytes()] * len(seeds), pa.binary())],
-                        ["item_id", "seed", "length", "words"])
+                         pa.array([len(words)] * len(seeds), pa.int64())], ["item_id", "seed", "length"])
 
-    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        explode, "item_id long, seed long, length long, words binary")
+    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(explode, "item_id long, seed long, length long")
+
+
+def _item_words(batches):
+    """Each item's words as hashes: item_id, item_words."""
+    for batch in batches:
+        words = [plain_words(text).tobytes() for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(words, pa.binary())], ["item_id", "item_words"])
+
+
+def rare_pairs(held: DataFrame, seeds: DataFrame) -> DataFrame:
+    """passage, item_id of each pair that shares enough rare n-grams to be aligned.
+
+    `held` has the n-grams of each passage. An item leaves out those n-grams that
+    stand in far more passages than nearly all of its others, since they are
+    common phrases. Where every few words of a copy were changed, what is left of
+    the item is more than an eighth of its n-grams and so is never left out. One
+    shared n-gram is enough only if the item has no other.
+    """
+    counted = seeds.select("item_id", "seed").distinct().join(held.groupBy("seed").agg(F.count("*").alias("passages")), "seed")
+    usual = counted.groupBy("item_id").agg(F.percentile_approx("passages", 0.875).alias("usual"), F.count("*").alias("n_seeds"))
+    rare = counted.join(usual, "item_id").where("passages <= 4 * usual").select("seed", "item_id", "n_seeds")
+    return held.join(rare, "seed").groupBy("passage", "item_id").agg(
+        F.count("*").alias("shared"), F.max("n_seeds").alias("n_seeds")
+    ).where("shared >= least(2, n_seeds)").select("passage", "item_id")
 
 
 def passages(docs: DataFrame, known: SeedFilter, n: int, margin: int) -> DataFrame:
@@ -162,18 +183,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, least_score: float
     ids are integers or null. Items shorter than `n` words are one seed as a
     whole. Null and empty texts match nothing. Rows that repeat a document are
     each searched; equal passages of equal rows are reported once. A copy is found
-    if at least `n` consecutive words of the item are left in it.
+    if at least two different runs of `n` words of the item are left in it.
     """
     seeds = stored(item_seeds(items, n), "item_seeds")
     longest = seeds.agg(F.max("length")).first()[0] or 1
     found = stored(
         passages(docs, SeedFilter(seeds), n, longest).withColumn("passage", F.xxhash64("text_key", "doc_id", "first_word"))
         .dropDuplicates(["passage"]), "passages")
-    pairs = (
-        found.select("passage", F.explode("seeds").alias("seed")).join(seeds.select("item_id", "seed"), "seed")
-        .select("passage", "item_id").distinct()
-    )
-    item_words = seeds.select("item_id", F.col("words").alias("item_words")).distinct()
+    pairs = rare_pairs(found.select("passage", F.explode("seeds").alias("seed")), seeds)
+    item_words = items.select(F.col("item_id").cast("long"), "text").mapInArrow(
+        _item_words, "item_id long, item_words binary").distinct()
     return (
         found.drop("seeds").join(pairs, "passage").join(item_words, "item_id")
         .select("doc_id", "text_key", "first_word", "words", "item_id", "item_words")
