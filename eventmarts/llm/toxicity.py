@@ -5,7 +5,7 @@ negation, reported speech) and are composed into one machine. Its final state
 says what kind of clause it was, for example an insult at a target, or a
 negated one. A document's score comes from its matched clauses, not from
 isolated words: how strong their words are, how many there are and of which
-kind.
+kind. What is denied, or what somebody else is said to have said, counts little.
 
 The insult transducer accepts word stems. Besides the general stems below it
 learns stems from labelled documents, so that it also knows the insults of
@@ -53,7 +53,9 @@ AIM = ({TARGET: 1}, {})
 DENIAL = ({NEGATION: 1}, {INSULT: 2, THREAT: 2}, {})
 SPEECH = ({REPORT: 1}, {})
 
-#: Prior weight of each document feature; training moves them as far as the labels support.
+#: How much an insult or threat counts that the clause denies or reports.
+INDIRECT = 0.2
+#: Prior weight of each document feature; training moves them as far as the labels support, but not past zero.
 PRIOR = {
     "bias": -3.0, "evidence": 1.5, "clauses": 1.0, "density": 0.5, "threats": 1.5, "aimed": 0.5, "negated": -0.5,
     "reported": -0.5,
@@ -113,7 +115,7 @@ class Grammar:
         known = self.known
         tagged = [known.get(w) or read(w) for w in words]
         hits = [i for i, (_, weight) in enumerate(tagged) if weight]
-        evidence = clauses = threats = aimed = negated = reported = 0.0
+        evidence = clauses = strong = threats = aimed = negated = reported = 0.0
         end = -1
         for hit in hits:
             if hit <= end:
@@ -124,18 +126,22 @@ class Grammar:
             end = hit
             while end + 1 < len(words) and words[end][-1] not in CLAUSE_ENDS:
                 end += 1
-            state = 0
+            state, own, count = 0, 0.0, 0
             for i in range(start, end + 1):
                 state = TABLE[state, tagged[i][0]]
-                evidence += tagged[i][1]
+                own += tagged[i][1]
+                count += tagged[i][1] > 0
             abuse, aim, denial, speech = STATES[state]
-            clauses += 1
-            threats += abuse == 2
-            aimed += aim
+            counts = INDIRECT if denial == 2 or speech else 1.0
+            evidence += counts * own
+            strong += counts * count
+            clauses += counts
+            threats += counts * (abuse == 2)
+            aimed += counts * aim
             negated += denial == 2
             reported += speech
         log = math.log1p
-        return [1.0, log(evidence), log(clauses), log(1000 * len(hits) / max(len(words), 50)), log(threats), log(aimed),
+        return [1.0, log(evidence), log(clauses), log(1000 * strong / max(len(words), 50)), log(threats), log(aimed),
                 log(negated), log(reported)]
 
     def score(self, text: str | None) -> float:
@@ -190,15 +196,23 @@ def learn_stems(sample: DataFrame, n_toxic: int, n_clean: int, most: int = 2000)
 
 
 def fit_weights(features: np.ndarray, toxic: np.ndarray, strength: float = 0.05) -> np.ndarray:
-    """Logistic regression by Newton's method, held near the prior weights where labels say little."""
+    """Logistic regression by Newton's method, held near the prior weights where labels say little.
+
+    Except for the bias no weight changes its sign: a denied insult never counts
+    for more than the same one meant.
+    """
     prior = np.array(list(PRIOR.values()))
-    weights = prior.copy()
+    weights, sign = prior.copy(), np.sign(prior)
+    sign[0] = 0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         gradient = features.T @ (p - toxic) + strength * (weights - prior)
         hessian = (features * (p * (1 - p))[:, None]).T @ features + strength * np.eye(len(prior))
-        step = np.linalg.solve(hessian, gradient)
+        free = (sign * weights > 0) | (sign * gradient <= 0)  # the others stay at zero
+        step = np.zeros(len(prior))
+        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
         weights = weights - step * min(1.0, 4.0 / (np.abs(step).max() + 1e-12))
+        weights[sign * weights < 0] = 0
         if np.abs(step).max() < 1e-6:
             break
     return weights
