@@ -20,6 +20,11 @@ def open_part(folder: str, suffix: str):
     return system.open_output_stream(local, compression=None, buffer_size=1 << 20), path
 
 
+def part_number(path: str) -> int:
+    """Number of the partition that wrote a file."""
+    return int(path.rpartition("/")[2].split("-")[1])
+
+
 def open_file(path: str):
     """A file that can be read from any position."""
     system, local = fs.FileSystem.from_uri(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventmarts.llm.hashing import run_hashes, word_hashes
 
 DIGEST_ENTRIES, COUNT_ENTRIES = 4, 128
-SIZE = 8 * DIGEST_ENTRIES + 2 * COUNT_ENTRIES
+SIZE = 8 * DIGEST_ENTRIES + 4 * COUNT_ENTRIES
 
 
 def fingerprint(text: str | None) -> bytes:
@@ -42,11 +42,11 @@ def fingerprint(text: str | None) -> bytes:
         signs = ((features >> np.uint64(20)) & np.uint64(1)).astype(np.float64) * 2 - 1
         entries = (features >> np.uint64(40)) & np.uint64(COUNT_ENTRIES - 1)
         counts = np.bincount(entries.astype(np.int64), signs, COUNT_ENTRIES).astype(np.int64)
-    return digests.reshape(-1, DIGEST_ENTRIES).sum(0, dtype=np.uint64).tobytes() + counts.astype("<i2").tobytes()
+    return digests.reshape(-1, DIGEST_ENTRIES).sum(0, dtype=np.uint64).tobytes() + counts.astype("<i4").tobytes()
 
 
 def _entries(value: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(value[: 8 * DIGEST_ENTRIES], "<u8"), np.frombuffer(value[8 * DIGEST_ENTRIES :], "<i2")
+    return np.frombuffer(value[: 8 * DIGEST_ENTRIES], "<u8"), np.frombuffer(value[8 * DIGEST_ENTRIES :], "<i4")
 
 
 def combined(value: bytes, other: bytes, sign: int = 1) -> bytes:

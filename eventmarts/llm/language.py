@@ -10,7 +10,6 @@ The network is trained here in numpy by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from eventmarts.llm.common import is_held_out
 from eventmarts.storage import read_table
 
 WINDOW = 64
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -229,7 +227,7 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
             for i in range(0, len(batch), 200):
                 part = batch.slice(i, 200)
                 texts = part.column("text").to_pylist()
-                clear = np.array([network is not None and bool(t) and bool(LETTER.search(t)) for t in texts])
+                clear = np.array([network is not None and any(map(str.isalpha, t or "")) for t in texts])
                 languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 if clear.any():
                     found = label_texts(network, [t for t, c in zip(texts, clear) if c])

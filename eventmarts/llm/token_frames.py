@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmarts.llm.files import one_task_each, open_file, open_part
+from eventmarts.llm.files import one_task_each, open_file, open_part, part_number
 from eventmarts.storage import new_run_folder, read_table
 
 INDEX_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -189,7 +189,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         .mapInArrow(write, "path string, n_docs long, n_tokens long").collect()
     )
     rows, start = [], 0
-    for path, n_docs, n_tokens in sorted(written):  # a path begins with the number of its range
+    for path, n_docs, n_tokens in sorted(written, key=lambda row: part_number(row["path"])):
         rows.append((path, start, n_docs, n_tokens))
         start += n_tokens
     return one_task_each(docs.sparkSession, rows, "path string, start long, n_docs long, n_tokens long")
