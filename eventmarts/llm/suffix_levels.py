@@ -262,7 +262,8 @@ class SuffixLevels:
 
     @staticmethod
     def _sorted(suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.repartition("key").sortWithinPartitions("key", "suffix"), "suffix_array")
+        shard = F.when(F.col("common"), F.col("text_id")).otherwise(F.col("key"))  # a common key would fill one task
+        return stored(suffixes.repartition(shard).sortWithinPartitions("key", "suffix"), "suffix_array")
 
 
 def _finish(batches):
