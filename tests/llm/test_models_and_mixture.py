@@ -68,6 +68,17 @@ def test_the_grammar_reads_clauses():
     assert grammar.score(None) == grammar.score("") < 0.3
 
 
+def test_denied_and_reported_insults_count_less():
+    grammar = toxicity.Grammar()
+    # Made-up texts whose labels favour denials, as a small sample may by chance.
+    texts = ["You are not an idiot."] * 30 + ["A fine day."] * 30 + ["You idiot."] * 10 + ["They said he was a loser."] * 20
+    labels = np.array([1] * 30 + [0] * 30 + [1] * 10 + [1] * 20, float)
+    trained = toxicity.Grammar(grammar.stems, toxicity.fit_weights(np.array([grammar.features(t) for t in texts]), labels))
+    for g in (grammar, trained):
+        assert g.score("You are an idiot.") > g.score("You are not an idiot.") > g.score("A fine day.") - 1e-9
+        assert g.score("He is a loser.") > g.score("They said he was a loser.")
+
+
 def test_training_without_labels(spark, docs_of):
     empty = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.train(docs_of([(1, "text")]), empty).stems == toxicity.Grammar().stems

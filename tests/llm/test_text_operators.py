@@ -9,6 +9,7 @@ import pytest
 
 from eventmarts.llm import fingerprints as fp
 from eventmarts.llm.decontamination import best_alignment, find_leaks, without_leaks
+from eventmarts.llm.fingerprints import fingerprint, likeness
 from eventmarts.llm.personal_data import BASE_KINDS, personal_data
 from eventmarts.llm.repeated_spans import without_repeats
 
@@ -45,6 +46,15 @@ def test_later_copies_of_one_long_sentence_go(docs_of):
         2: (f"{own[2]} {own[3]}".split(), 1, [1]), 3: ([], 1, [1]), 5: (f"{own[6]} {own[7]}".split(), 1, [4])}
 
 
+def test_long_items_and_common_phrases(spark, docs_of):
+    long, phrase = sentence(20_000), sentence(6)
+    items = [(1, long), *[(i, f"{phrase} {sentence(30)}") for i in range(2, 12)]]
+    rows = [(0, long), *[(i, f"{sentence(30)} {items[i - 1][1]}") for i in range(2, 12)]]
+    rows += [(i, f"{sentence(20)} {phrase} {sentence(20)}") for i in range(100, 200)]
+    found = find_leaks(docs_of(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(0, 1, 1), *[(i, i, 1) for i in range(2, 12)]]
+
+
 def plain_alignment(a, b):
     score = np.zeros((len(a) + 1, len(b) + 1), int)
     for i in range(len(a)):
@@ -91,6 +101,14 @@ def test_copies_with_many_edits_are_found(spark, docs_of):
     assert sorted((r.start_word, r.end_word) for r in found if r.doc_id == 7) == [(0, 40), (60, 100)]
 
 
+def test_long_runs_of_digits_are_no_address(docs_of):
+    # Made-up numbers of a million digits.
+    many = "1" * 1_000_000
+    rows = [(1, f"{many}.1.1.1"), (2, f"{many} 1.1.1.1"), (3, "0" * 5000 + "1.2.3.4"), (4, "1." * 500_000 + "1")]
+    found = {r.doc_id: r.n_ip for r in personal_data(docs_of(rows)).collect()}
+    assert found == {1: 0, 2: 1, 3: 1, 4: 125_000}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -156,3 +174,9 @@ def test_fingerprint_columns(spark, docs_of):
     assert all(r.x == r.y and r.near == 1 for r in rows) and rows[1].x == rows[2].x
     total = spark.createDataFrame([([rows[0].x, rows[1].x],), (None,)], "parts array<string>").select(fp.add_up("parts"))
     assert total.first()[0] == fp.combined(fp.fingerprint("a b c"), fp.fingerprint("")).hex()
+
+
+def test_likeness_of_long_repetitive_texts():
+    own, other, shared = (" ".join(sentence(20).rstrip(".") for _ in range(20)) for _ in range(3))
+    alike = [likeness(fingerprint(f"{own} {shared} " * n), fingerprint(f"{other} {shared} " * n)) for n in (1, 2000)]
+    assert alike[0] > 0.3 and abs(alike[0] - alike[1]) < 0.05
