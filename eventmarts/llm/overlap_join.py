@@ -162,20 +162,25 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _true_links(percent: int):
+def _true_links(n: int, percent: int):
     """For rows sorted by block: links that keep connected what does overlap enough, from the block's product."""
 
     def link(batches):
         for table in key_runs(batches, ["component", "band", "first", "second"]):
             keys = [table.column(k).to_numpy() for k in ("component", "band", "first", "second")]
             starts = group_bounds(*keys)
-            node, held = table.column("node").to_numpy(), table.column("hashes")
+            nodes, texts = table.column("node").to_pylist(), table.column("text")
             pairs = []
             for start, end in zip(starts[:-1], starts[1:]):
-                own, at = np.unique(node[start:end], return_index=True)
-                if len(own) > 1:
-                    sets = [np.frombuffer(held[int(start + i)].as_py(), np.uint64) for i in at]
-                    pairs += [(own[i], own[j]) for i, j in spanning_links(sets, percent)]
+                sets: dict[int, np.ndarray] = {}
+                for node, text in zip(nodes[start:end], texts.slice(start, end - start)):
+                    if node not in sets:
+                        found = shingles(text.as_py(), n)
+                        if set_key(found)[1] == node:  # rows that repeat a doc_id may have another text
+                            sets[node] = found
+                if len(sets) > 1:
+                    own = list(sets)
+                    pairs += [(own[i], own[j]) for i, j in spanning_links(list(sets.values()), percent)]
             if pairs:
                 found = np.array(pairs)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
@@ -210,28 +215,17 @@ def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shin
     groups = connected_components(possible_links(docs, n, percent))
     members = groups.join(classes.select("node", "size", F.col("first_doc").alias("doc_id")), "node")
     members = stored(_with_blocks(members, percent, block_shingles), "members")
-
-    def sets(batches):
-        for batch in batches:
-            found = [shingles(t.as_py(), n) for t in batch.column("text")]
-            keys = [set_key(s)[1] for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("component"), batch.column("blocks"), batch.column("node"),
-                 pa.array([s.tobytes() for s in found], pa.binary())], ["component", "blocks", "node", "hashes"],
-            ).filter(pa.array(np.array(keys, np.int64) == batch.column("node").to_numpy()))
-
+    # Texts are sent, not their shingle sets, which are larger and cannot be compressed.
     rows = (
         docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")  # grows with docs
-        .select("component", "blocks", "node", "text")
-        .mapInArrow(sets, f"component long, blocks {BLOCKS}, node long, hashes binary")
-        .select("component", "node", "hashes", F.inline("blocks"))
+        .select("component", "node", "text", F.inline("blocks"))
         .withColumn("stripe", F.pmod(F.xxhash64("node"), "stripes"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stripes") - 1)))
         .select("component", "band", F.least("stripe", "other").alias("first"),
-                F.greatest("stripe", "other").alias("second"), "node", "hashes")
+                F.greatest("stripe", "other").alias("second"), "node", "text")
     )
     block = ["component", "band", "first", "second"]
-    return rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(_true_links(percent), "a long, b long")
+    return rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(_true_links(n, percent), "a long, b long")
 
 
 def _grouped_rows(docs: DataFrame, n: int, percent: int, block_shingles: int = 4_000_000) -> DataFrame:
