@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmarts.metadata import explorer as X
+from eventmarts.metadata.impact import failure_impact
 from eventmarts.storage import new_run_folder, read_table
 
 
@@ -52,3 +53,9 @@ def publish_gate_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_project_explorer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the explorer document of every publishable run; one status row per run."""
     return X.export_project_explorer(*_artifacts(spark, tables_dir), new_run_folder(spark, "explorer"))
+
+
+def failure_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All models and exposures downstream of each run's failed nodes and tests."""
+    manifests, _, results = _artifacts(spark, tables_dir)
+    return failure_impact(manifests, results)

@@ -1,4 +1,4 @@
-"""Jobs on landed rating definitions, report versions and verification, and outbreaks."""
+"""Jobs on landed rating definitions, report and event versions, verification, outbreaks and places."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from eventmarts import config
 from eventmarts.functions import as_int
-from eventmarts.operators import outbreaks, reports
+from eventmarts.operators import history, outbreaks, proximity, reports
+from eventmarts.operators.conform import confirmed_cutoff, stage_confirmed
 from eventmarts.plans import pipeline as P
+from eventmarts.plans.build import stored_fact
+from eventmarts.quality import accounting
 from eventmarts.quality import checks as Q
+from eventmarts.sources.confirmed import load_raw_confirmed
 from eventmarts.sources.intensity import intensity_dimension
 from eventmarts.sources.preliminary import dedup_reports, filter_preliminary_scope, with_report_ids
-from eventmarts.storage import read_table
+from eventmarts.storage import new_run_folder, read_table
 
 NUMBERS = ("rating_value", "wind_estimate_low_mph", "wind_estimate_high_mph")
 
@@ -66,3 +70,33 @@ def verify_preliminary_reports_job(spark: SparkSession, tables_dir: str) -> Data
 def tornado_outbreaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbreaks of confirmed tornadoes in each regional cohort."""
     return outbreaks.tornado_outbreaks(P.event_fact(spark, tables_dir))
+
+
+def confirmed_event_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each confirmed tornado, with the archive revisions it was valid for."""
+    details = P.details(spark, tables_dir)
+    rows = load_raw_confirmed(details, newest_only=False, provenance=True)
+    return history.event_versions(rows, history.archive_revisions(details))
+
+
+def account_for_feed_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file of both feeds: how many rows reached the fact, and why the others did not."""
+    confirmed = P.raw_confirmed(spark, tables_dir)
+    admitted = P.extracted_reports(spark, tables_dir, confirmed).where(
+        F.col("valid_utc") > confirmed_cutoff(stage_confirmed(confirmed)))
+    feeds = {
+        "storm_details": accounting.account_for_details(P.details(spark, tables_dir)),
+        "storm_reports": accounting.account_for_reports(P.reports(spark, tables_dir), admitted),
+    }
+    return Q.union_all([counts.select(F.lit(feed).alias("feed"), *counts.columns) for feed, counts in feeds.items()])
+
+
+def tornado_day_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with a confirmed tornado within 25 miles of every grid point."""
+    return proximity.tornado_day_map(P.event_fact(spark, tables_dir))
+
+
+def nearest_past_tornadoes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five confirmed tornadoes that began nearest to each current preliminary report."""
+    *_, fact = stored_fact(spark, tables_dir, new_run_folder(spark, "nearest"))
+    return proximity.nearest_past_tornadoes(fact)
