@@ -45,6 +45,28 @@ def number_within_groups(df: DataFrame, group: str, order: list[Column], out: st
     )
 
 
+def total_before(df: DataFrame, group: str, order: list[Column], weight: str, out: str) -> DataFrame:
+    """Add `out`: the sum of `weight` over the rows of `group` that come before each row in `order`.
+
+    Like number_within_groups: each partition sums its own rows, and a small
+    table of sums per partition says what came before.
+    """
+    key = [F.col(group).asc_nulls_last(), *order]
+    tagged = checkpointed(
+        df.repartitionByRange(*key).sortWithinPartitions(*key)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    sums = tagged.groupBy(F.col("_part").alias("_o_part"), F.col(group).alias("_o_group")).agg(F.sum(weight).alias("_sum"))
+    earlier_parts = Window.partitionBy("_o_group").orderBy("_o_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(sums.select("_o_part", "_o_group", F.coalesce(F.sum("_sum").over(earlier_parts), F.lit(0)).alias("_before")))
+    earlier_rows = Window.partitionBy("_part", group).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_within", F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)))
+    joined = within.join(offsets, (F.col("_part") == F.col("_o_part")) & F.col(group).eqNullSafe(F.col("_o_group")))
+    return joined.withColumn(out, F.col("_before") + F.col("_within")).drop(
+        "_part", "_row", "_o_part", "_o_group", "_before", "_within")
+
+
 def order_for_publication(fact: DataFrame) -> DataFrame:
     """year, position and event_key of every event, newest UTC instant first within a year."""
     events = fact.select(F.year("occurred_at").alias("year"), "occurred_at_utc", "event_key")

@@ -9,16 +9,19 @@ Lines by many tasks instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmarts import config
 from eventmarts.functions import format_event_time, instant_micros
-from eventmarts.operators.ordering import number_within_groups
+from eventmarts.operators.ordering import total_before
 from eventmarts.publish.payloads import payload_columns, payload_json
 from eventmarts.storage import FileSystem
 
 ENVELOPE_FIXED = len('{"schemaVersion":"2.0","year":,"events":[]}')
+NO_YEAR = -1  # stands for events without a local time
 
 
 class ShardBudgetExceeded(ValueError):
@@ -48,22 +51,41 @@ def year_sizes(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("event_count"), F.sum(json_len).alias("record_bytes"), F.max(json_len).alias("longest"))
 
 
-def year_documents(fact: DataFrame, split: dict[int | None, int] | None = None) -> DataFrame:
+def _pack(records: DataFrame, room: int) -> DataFrame:
+    """Add `part`: the document of its year, numbered from 1, that holds each record.
+
+    The bytes that come before a record say which stretch of the year it begins
+    in. A stretch leaves an eighth of the `room` free, so a record of up to that
+    size may reach beyond it. A longer one that does so becomes a document of its
+    own. So one long event costs at most two documents more, and all others are
+    near the budget.
+    """
+    spare = room // 8
+    placed = total_before(records.withColumn("bytes", F.length("json") + 1), "year", [F.col(k) for k in ("k0", "k1", "k2")],
+                          "bytes", "start")
+    stretch = F.floor(F.col("start") / (room - spare))
+    beyond = F.floor((F.col("start") + F.col("bytes") - 1) / (room - spare)) > stretch
+    drafted = placed.withColumns({"stretch": stretch, "alone": beyond & (F.col("bytes") > spare)}).drop("start", "bytes")
+    in_order = Window.partitionBy("_year").orderBy("_stretch", "_alone")
+    names = ("year", "stretch", "alone")
+    parts = drafted.select(*[F.col(c).alias(f"_{c}") for c in names]).distinct().withColumn("part", F.row_number().over(in_order))
+    return drafted.join(parts, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]).drop(*names[1:], *[f"_{c}" for c in names])
+
+
+def year_documents(fact: DataFrame, large_years: list[int | None], room: int) -> DataFrame:
     """(year, part, document): events in publication order inside envelopes.
 
-    A year is one document, unless `split` names how many events each document
-    of the year may hold; these are numbered from 1.
+    A year is one document, but `large_years` become several. `room` is what a
+    document holds in bytes of records, each with a comma after it.
     """
-    rows = fact.select(_year().alias("year"), *_publication_key(), *payload_columns())
-    part = F.lit(1)
-    if split:
-        spark = fact.sparkSession
-        limits = spark.createDataFrame(list(split.items()), "_year int, _limit long")
-        rows = number_within_groups(rows, "year", [F.col("k0"), F.col("k1"), F.col("k2")])
-        rows = rows.join(F.broadcast(limits), F.col("year").eqNullSafe(F.col("_year")), "left")
-        part = F.coalesce(F.floor((F.col("position") - 1) / F.col("_limit")) + 1, F.lit(1)).cast("int")
-    keyed = rows.select("year", part.alias("part"), F.struct("k0", "k1", "k2", payload_json().alias("json")).alias("r"))
-    gathered = keyed.groupBy("year", "part").agg(F.sort_array(F.collect_list("r")).alias("records"))
+    records = fact.select(_year().alias("year"), *_publication_key(), *payload_columns()).select(
+        "year", "k0", "k1", "k2", payload_json().alias("json"))
+    keyed = records.withColumn("part", F.lit(1))
+    if large_years:
+        large = F.coalesce(F.col("year"), F.lit(NO_YEAR)).isin([NO_YEAR if y is None else y for y in large_years])
+        keyed = keyed.where(~large).unionByName(_pack(records.where(large), room))
+    gathered = keyed.groupBy("year", "part").agg(
+        F.sort_array(F.collect_list(F.struct("k0", "k1", "k2", "json"))).alias("records"))
     year_text = F.coalesce(F.col("year").cast("string"), F.lit("null"))
     return gathered.select(
         "year", "part",
@@ -95,26 +117,28 @@ def write_year_shards(fact: DataFrame, folder: str, max_bytes: int | None = conf
             year_dir = f"{folder}/events/{_year_folder(row['year'])}"
             written[row["year"]] = sum(fs.size(f"{year_dir}/{n}") for n in fs.list_names(year_dir) if n.startswith("part-"))
     else:
-        split = {}
+        room = max_bytes - ENVELOPE_FIXED - len("null") - len("\n")  # four digits are as long
         for row in per_year:
-            room = max_bytes - ENVELOPE_FIXED - len(str(row["year"] or "null")) - len("\n")
             if row["longest"] > room:
                 raise ShardBudgetExceeded(f"an event of {row['year']} needs more than {max_bytes} bytes")
-            if row["record_bytes"] + row["event_count"] - 1 > room:
-                split[row["year"]] = (room + 1) // (row["longest"] + 1)
+        large_years = [r["year"] for r in per_year if r["record_bytes"] + r["event_count"] - 1 > room]
         staging = f"{folder}/_staging_events"
-        year_documents(fact, split).write.mode("error").partitionBy("year", "part").text(staging)
+        year_documents(fact, large_years, room + 1).write.mode("error").partitionBy("year", "part").text(staging)
         fs.mkdirs(f"{folder}/events")
-        for row in per_year:
-            year_dir = f"{staging}/{_year_folder(row['year'])}"
-            written[row["year"]] = 0
-            for part_dir in fs.list_names(year_dir):
-                part = int(part_dir.split("=")[1])
-                source = next(n for n in fs.list_names(f"{year_dir}/{part_dir}") if n.startswith("part-"))
-                target = f"{folder}/events/{row['year'] or 'null'}{'' if part == 1 else f'-{part}'}.json"
-                if not fs.rename(f"{year_dir}/{part_dir}/{source}", target):
-                    raise OSError(f"cannot move a document to {target}")
-                written[row["year"]] += fs.size(target)
+
+        def move(document: tuple[int | None, str]) -> int:
+            year, part_dir = document
+            source_dir, part = f"{staging}/{_year_folder(year)}/{part_dir}", part_dir.split("=")[1]
+            source = next(n for n in fs.list_names(source_dir) if n.startswith("part-"))
+            target = f"{folder}/events/{year or 'null'}{'' if part == '1' else f'-{part}'}.json"
+            if not fs.rename(f"{source_dir}/{source}", target):
+                raise OSError(f"cannot move a document to {target}")
+            return fs.size(target)
+
+        documents = [(r["year"], d) for r in per_year for d in fs.list_names(f"{staging}/{_year_folder(r['year'])}")]
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            for (year, _), size in zip(documents, pool.map(move, documents)):
+                written[year] = written.get(year, 0) + size
         fs.delete_own(staging)
     return spark.createDataFrame(
         [(r["year"], r["event_count"], written[r["year"]]) for r in per_year],
