@@ -8,7 +8,8 @@ combined by name. Quoted fields may hold commas, quotes and line breaks.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import csv
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,32 @@ from eventmarts import config
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
 
 
-def feed_headers(spark: SparkSession, paths: list[str], parallelism: int = 16) -> dict[str, tuple[str, ...]]:
-    """Header names of every file, as written: names that differ only by case stay apart.
+def feed_headers(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of each header, with names as written: those that differ only by case stay apart.
 
-    Each probe reads only the first record of one file, so it costs a few
-    kilobytes however large the file is; probes run concurrently as small
-    Spark jobs from a bounded thread pool.
+    One job reads all headers. Each file is a task of its own, which stops after
+    the first line that is not blank, however large the file is. A header may not
+    span lines. Files without a header are left out.
     """
-    def header(path: str) -> tuple[str, ...]:
-        first = spark.read.options(**CSV_OPTIONS).option("header", "false").csv(path).first()
-        return tuple(name or "" for name in first or ())
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return dict(zip(paths, pool.map(header, paths)))
+    def first_line(batches):
+        for batch in batches:
+            if batch.column("start")[0].as_py():  # a later part of a large plain file
+                return
+            for i, line in enumerate(batch.column("value")):
+                if line.as_py().strip():
+                    yield batch.slice(i, 1)
+                    return
+
+    probe = spark.newSession()  # its settings put every file into its own partition
+    for name in ("openCostInBytes", "maxPartitionBytes"):
+        probe.conf.set(f"spark.sql.files.{name}", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    lines = probe.read.text(paths).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("start"))
+    first_lines = lines.mapInArrow(first_line, lines.schema).select("value", "file_path")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for line, path in first_lines.collect():  # one per file
+        header = tuple(next(csv.reader([line.lstrip("\ufeff")])))
+        groups.setdefault(header, []).append(unquote(path))
+    return groups
 
 
 def scan_feed_csv(spark: SparkSession, paths: list[str],
@@ -39,11 +53,10 @@ def scan_feed_csv(spark: SparkSession, paths: list[str],
 
     Absent and empty fields are NULL; text is not trimmed.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in feed_headers(spark, paths).items():
-        groups.setdefault(header, []).append(path)
+    if not paths:
+        raise ValueError("no feed files given")
     frames = []
-    for header, members in groups.items():
+    for header, members in feed_headers(spark, paths).items():
         positions = {name: i for i, name in reversed(list(enumerate(header)))}
         raw = spark.read.options(**CSV_OPTIONS).csv(members)
         renamed = raw.toDF(*[f"_c{i}" for i in range(len(header))])
@@ -54,7 +67,7 @@ def scan_feed_csv(spark: SparkSession, paths: list[str],
             picked.append(F.when(value != "", value).alias(name))
         frames.append(renamed.select(*picked, F.col("_metadata.file_name").alias("file_name")))
     if not frames:
-        raise ValueError("no feed files given")
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in (*columns, "file_name")))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -19,7 +19,7 @@ from eventmarts.publish.release import audit_publication, current_version, gated
 from eventmarts.publish.shards import ShardBudgetExceeded, write_coverage_index, write_year_shards
 from eventmarts.quality.report import CHECK_NAMES
 from eventmarts.sources import baseline
-from eventmarts.sources.feed_csv import scan_feed_csv
+from eventmarts.sources.feed_csv import feed_headers, scan_feed_csv
 
 
 def test_feed_csv_binds_by_header(spark, scratch):
@@ -51,6 +51,23 @@ def test_feed_csv_prefers_upper_case_headers(spark, scratch):
     assert (row.event_id, row.state, row.event_type) == ("upper", "ALABAMA", None)
 
 
+def test_feed_headers_are_read_in_one_job(spark, scratch):
+    paths = []
+    for i in range(6):  # made-up files; one name needs quotes, one folder a space, one file is empty
+        folder = os.path.join(scratch, f"day {i % 2}")
+        os.makedirs(folder, exist_ok=True)
+        paths.append(os.path.join(folder, f"{i}.csv"))
+        with open(paths[-1], "w", encoding="utf-8") as out:
+            out.write("" if i == 5 else f'event_id,"a, {i % 2}"\n' + f"{i},x\n" * 20_000)
+    spark.sparkContext.setJobGroup("headers", "read feed headers")
+    groups = feed_headers(spark, paths)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(groups) == [("event_id", "a, 0"), ("event_id", "a, 1")] and len(jobs) == 1
+    assert scan_feed_csv(spark, paths).groupBy("event_id").count().count() == 5
+    assert scan_feed_csv(spark, paths[5:]).count() == 0
+
+
 def test_feed_csv_gives_back_what_was_written(spark, odd):
     columns = config.FEED_COLUMNS
     stored = P.details(spark, odd).select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
@@ -122,6 +139,23 @@ def test_large_years_become_consecutive_documents(spark, small, scratch):
     assert several
 
 
+def test_one_long_event_leaves_other_documents_full(spark, small, scratch):
+    fact = P.event_fact(spark, small).where("record_status = 'confirmed'").withColumn(
+        "occurred_at", F.lit("2020-05-01 12:00:00").cast("timestamp_ntz"))
+    fact = fact.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10)))).withColumn(
+        "event_key", F.concat_ws(":", "event_key", "copy")).drop("copy")
+    fact.write.parquet(f"{scratch}/fact")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    budget = 24_000
+    longest = fact.agg(F.min("event_key")).first()[0]  # its narrative is made up for the test
+    fact = fact.withColumn("narrative", F.when(F.col("event_key") == longest, F.lit("long " * 4_000)).otherwise(
+        F.substring("narrative", 1, 200)))
+    row = write_year_shards(fact, scratch, budget).first()
+    sizes = [os.path.getsize(f"{scratch}/events/{name}") for name in os.listdir(f"{scratch}/events") if name.endswith(".json")]
+    assert max(sizes) <= budget and sum(sizes) == row.shard_bytes
+    assert 5 < len(sizes) <= row.shard_bytes / (budget * 3 / 4) + 3
+
+
 REPORT = "check_name string, violation_count bigint, status string"
 
 
