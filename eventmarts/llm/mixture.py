@@ -133,13 +133,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int =
     copies follow from its place in the queue; texts are not shuffled.
     """
     queued, full_at = queue_documents(docs, list(weights), repeats, seed)
-    ends = queued.groupBy(F.col("source").alias("_source")).agg(F.array(*[
-        F.max(F.when(_finish(n) <= full_at, F.col("key"))) for n in range(repeats)]).alias("_ends"))
-    place = _order_key(seed)
-    times = F.aggregate("_ends", F.lit(0), lambda n, end: n + F.coalesce(place <= end, F.lit(False)).cast("int"))
+    ends = queued.groupBy(F.col("source").alias("queue")).agg(F.array(*[
+        F.max(F.when(_finish(n) <= full_at, F.col("key"))) for n in range(repeats)]).alias("ends"))
+    times = F.aggregate("ends", F.lit(0), lambda n, end: n + F.coalesce(F.col("place") <= end, F.lit(False)).cast("int"))
+    rows = docs.select(F.struct("*").alias("row"), "source", _order_key(seed).alias("place"))
     return (
-        docs.join(ends, docs["source"].eqNullSafe(ends["_source"])).withColumn("_times", times).where("_times > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+        rows.join(ends, F.col("source").eqNullSafe(F.col("queue"))).withColumn("times", times).where("times > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
     )
 
 

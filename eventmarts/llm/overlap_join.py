@@ -30,6 +30,7 @@ from eventmarts.llm.graph import connected_components
 from eventmarts.llm.hashing import mixed, shingles
 from eventmarts.storage import read_table
 
+
 def set_key(hashes: np.ndarray) -> tuple[bytes, int]:
     """A key of a shingle set, and the number that names it in links."""
     digest = xxhash.xxh3_128_digest(hashes.tobytes())
@@ -266,12 +267,12 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     doc_id but not the text are judged each by its own text; those of a group's
     smallest doc_id all stay. All columns of `docs` are kept.
     """
-    copies = _grouped_rows(docs, n, percent).where("component_id <> doc_id").select(
-        "doc_id", F.col("text_key").alias("_text_hash")).distinct()
-    same = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
+    copies = _grouped_rows(docs, n, percent).where("component_id <> doc_id").select("doc_id", "text_key").distinct()
+    same = Window.partitionBy("doc_id", "text_key").orderBy("text_key")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     return (
-        docs.withColumn("_text_hash", F.xxhash64("text")).join(copies, ["doc_id", "_text_hash"], "left_anti")
-        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+        rows.join(copies, ["doc_id", "text_key"], "left_anti")
+        .withColumn("copy", F.row_number().over(same)).where("copy = 1").select("row.*")
     )
 
 

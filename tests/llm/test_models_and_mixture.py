@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventmarts.llm import language, toxicity
 from eventmarts.llm.mixture import mix, mix_sizes
+from eventmarts.llm.overlap_join import keep_one_per_group
 
 
 @pytest.fixture(scope="session")
@@ -105,6 +106,14 @@ def test_mixture_reaches_its_targets(docs_of):
     assert abs(words - total) <= 8
 
 
+def test_clashing_columns_are_kept(docs_of):
+    names = ("row", "copy", "times", "place", "queue", "ends", "text_key", "component_id", "size", "key", "target")
+    docs = docs_of([(i, f"text {i}", "a") for i in range(20)]).withColumns({c: F.col("doc_id") for c in names})
+    for found in (mix(docs), keep_one_per_group(docs)):
+        assert found.columns == docs.columns and found.count() == 20
+        assert all(r[c] == r.doc_id for r in found.collect() for c in names)
+
+
 def test_empty_mixture(docs_of):
     assert mix_sizes(docs_of([])).count() == 0 == mix(docs_of([])).count()
     assert mix_sizes(docs_of([(1, "", "a"), (2, None, None)])).agg(F.sum("taken")).first()[0] == 0

@@ -46,6 +46,34 @@ def test_later_copies_of_one_long_sentence_go(docs_of):
         2: (f"{own[2]} {own[3]}".split(), 1, [1]), 3: ([], 1, [1]), 5: (f"{own[6]} {own[7]}".split(), 1, [4])}
 
 
+def test_removed_sentences_equal_a_plain_search(docs_of):
+    rng = random.Random(4)
+    pool = [" ".join(rng.choices("abcdefghij", k=rng.choice([2, 4, 6, 16]))) + "." for _ in range(30)]
+    passages = [rng.choices(pool, k=3) for _ in range(8)]
+    texts = {i: [s for _ in range(rng.randint(0, 4)) for s in rng.choice([*passages, rng.choices(pool, k=2)])]
+             for i in range(60)}
+
+    def runs(sentences):
+        lengths = [len(s.split()) for s in sentences]
+        for i in range(len(sentences)):
+            if lengths[i] >= 15:
+                yield i, i + 1
+            end = next((e for e in range(i + 2, len(sentences) + 1) if sum(lengths[i:e]) >= 15), None)
+            if end and not (lengths[i] >= 15 and lengths[i + 1] >= 15):
+                yield i, end
+
+    kept_by, expected = {}, {}
+    for i, sentences in texts.items():
+        gone = set()
+        for first, end in sorted(runs(sentences)):
+            if kept_by.setdefault(tuple(sentences[first:end]), (i, first)) != (i, first):
+                gone |= set(range(first, end))
+        expected[i] = len(gone), " ".join(s for at, s in enumerate(sentences) if at not in gone)
+    found = without_repeats(docs_of([(i, " ".join(s)) for i, s in texts.items()])).collect()
+    assert {r.doc_id: (r.removed, r.text) for r in found} == expected
+    assert sum(n for n, _ in expected.values()) > 50
+
+
 def test_long_items_and_common_phrases(spark, docs_of):
     long, phrase = sentence(20_000), sentence(6)
     items = [(1, long), *[(i, f"{phrase} {sentence(30)}") for i in range(2, 12)]]
