@@ -7,7 +7,10 @@ transpose, in blocks, and reads which pairs overlap enough:
 2. The shingle space is cut into parts, a few more than the shingles in which
    two sets of these sizes may differ. Sets that overlap enough are then equal
    in at least one part, so only classes that share a whole part are kept.
-3. What this connects is cut into blocks of bounded size. Each block's product
+3. Classes that share a part are compared by short outlines of their sets, which
+   differ in no more places than the sets. So documents with a passage in common
+   do not chain into groups that grow with the table.
+4. What this connects is cut into blocks of bounded size. Each block's product
    accumulates the true overlap counts of the pairs that set sizes allow.
 
 A group of many similar documents is never expanded into all its pairs: every
@@ -37,8 +40,20 @@ def set_key(hashes: np.ndarray) -> tuple[bytes, int]:
     return digest, int.from_bytes(digest[:8], "little", signed=True)
 
 
+def outline(hashes: np.ndarray) -> bytes:
+    """One bit for each of about as many buckets as there are shingles: whether it holds an odd number of them.
+
+    A shingle that only one of two sets has changes one bit, so outlines differ in
+    at most as many bits as the sets in shingles. The number of buckets is a power
+    of two; folding an outline in half gives that of half as many buckets.
+    """
+    buckets = max(64, 1 << (len(hashes) - 1).bit_length())
+    counts = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits(counts & 1 == 1, bitorder="little").tobytes()
+
+
 def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
-    """The size and key of each document's shingle set: doc_id, text_key (the text's hash), size, set_key, node."""
+    """Each document's shingle set in short: doc_id, text_key (the text's hash), size, set_key, node, outline."""
 
     def describe(batches):
         for batch in batches:
@@ -46,11 +61,12 @@ def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
             keys = [set_key(s) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([k for k, _ in keys], pa.binary()), pa.array([k for _, k in keys], pa.int64())],
-                ["doc_id", "text_key", "size", "set_key", "node"])
+                 pa.array([k for k, _ in keys], pa.binary()), pa.array([k for _, k in keys], pa.int64()),
+                 pa.array([outline(s) for s in found], pa.binary())],
+                ["doc_id", "text_key", "size", "set_key", "node", "outline"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, "doc_id long, text_key long, size long, set_key binary, node long")
+        describe, "doc_id long, text_key long, size long, set_key binary, node long, outline binary")
 
 
 class Parts:
@@ -96,8 +112,12 @@ class Parts:
         return mixed(sums + mixed(names * np.uint64(0x10000001) + np.uint64(parts)))
 
 
-def possible_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links between classes that share a part: a, b. Each goes to the smallest node with that part."""
+def sharing_groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Groups of classes that share a part: shared, node.
+
+    Near copies share many parts, and the same classes again and again. Groups
+    with equal first and last members, by number and by hash, are therefore one.
+    """
 
     def cut(batches):
         parts, seen = Parts(percent), set()
@@ -114,11 +134,81 @@ def possible_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["part", "node"])
 
-    lowest = F.min("node").over(Window.partitionBy("part"))
+    part = Window.partitionBy("part")
+    ends = [f(c).over(part) for f in (F.min, F.max) for c in ("node", "hash")]
     return (
-        docs.select("text").mapInArrow(cut, "part long, node long").select("node", lowest.alias("low"))
-        .where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+        docs.select("text").mapInArrow(cut, "part long, node long").withColumn("hash", F.xxhash64("node"))
+        .select("node", *[end.alias(f"end{i}") for i, end in enumerate(ends)]).where("end0 <> end2")
+        .select(F.xxhash64("end0", "end1", "end2", "end3").alias("shared"), "node").distinct()
+    )
+
+
+def alike_links(sizes: np.ndarray, outlines: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that keep those sets connected whose outlines allow enough overlap; `sizes` ascend.
+
+    A set that has been reached is not compared again with those reached before.
+    """
+    starts = group_bounds(np.array([len(o) for o in outlines]))
+    tables = [np.frombuffer(b"".join(outlines[i:j]), np.uint64).reshape(j - i, -1) for i, j in zip(starts[:-1], starts[1:])]
+    least = np.searchsorted(sizes, -(-sizes * percent // 100))
+    most = np.searchsorted(sizes, sizes * 100 // percent, "right")
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        return rows if rows.shape[1] == width else np.bitwise_xor.reduce(rows.reshape(len(rows), -1, width), axis=1)
+
+    links: list[tuple[int, int]] = []
+    unseen, reached = np.ones(len(sizes), bool), []
+    for first in range(len(sizes)):
+        if unseen[first]:
+            unseen[first] = False
+            reached.append(first)
+        while reached:
+            row = reached.pop()
+            at = bisect.bisect_right(starts, row) - 1
+            own = tables[at][row - starts[at]][None]
+            for start, end, table in zip(starts[:-1], starts[1:], tables):
+                low, high = max(start, least[row]), min(end, most[row])
+                others = np.flatnonzero(unseen[low:high]) + low if low < high else ()
+                if not len(others):
+                    continue
+                width = min(own.shape[1], table.shape[1])
+                differ = np.bitwise_count(folded(table[others - start], width) ^ folded(own, width)).sum(axis=1, dtype=np.int64)
+                found = others[(100 + percent) * differ <= (100 - percent) * (sizes[row] + sizes[others])].tolist()
+                links += [(row, other) for other in found]
+                reached += found
+                unseen[found] = False
+    return links
+
+
+def possible_links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_sets: int = 10_000) -> DataFrame:
+    """Links between classes that share a part and whose outlines allow enough overlap: a, b.
+
+    A group of more than `block_sets` classes is cut into stripes, and each pair
+    of stripes is compared.
+    """
+
+    def link(batches):
+        for table in key_runs(batches, block):
+            starts = group_bounds(*[table.column(k).to_numpy() for k in block])
+            sizes, nodes = table.column("size").to_numpy(), table.column("node").to_numpy()
+            outlines, pairs = table.column("outline").to_pylist(), []
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                pairs += [(start + i, start + j) for i, j in alike_links(sizes[start:end], outlines[start:end], percent)]
+            if pairs:
+                found = nodes[np.array(pairs)]
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    block = ["shared", "first", "second"]
+    stripes = F.ceil(F.count("*").over(Window.partitionBy("shared")) / block_sets)
+    rows = (
+        sharing_groups(docs, n, percent).withColumn("stripes", stripes)
+        .join(classes.select("node", "size", "outline").hint("merge"), "node")  # grows with docs
+        .withColumn("stripe", F.pmod(F.xxhash64("node"), "stripes"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stripes") - 1)))
+        .select("shared", F.least("stripe", "other").alias("first"), F.greatest("stripe", "other").alias("second"),
+                "node", "size", "outline")
     )
+    return rows.repartition(*block).sortWithinPartitions(*block, "size").mapInArrow(link, "a long, b long")
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -213,7 +303,7 @@ def _with_blocks(members: DataFrame, percent: int, block_shingles: int) -> DataF
 
 def _links(docs: DataFrame, classes: DataFrame, n: int, percent: int, block_shingles: int) -> DataFrame:
     """Links between classes whose shingle sets overlap enough."""
-    groups = connected_components(possible_links(docs, n, percent))
+    groups = connected_components(possible_links(docs, classes, n, percent))
     members = groups.join(classes.select("node", "size", F.col("first_doc").alias("doc_id")), "node")
     members = stored(_with_blocks(members, percent, block_shingles), "members")
     # Texts are sent, not their shingle sets, which are larger and cannot be compressed.
@@ -233,8 +323,7 @@ def _grouped_rows(docs: DataFrame, n: int, percent: int, block_shingles: int = 4
     """The group of each row: doc_id, text_key, n_shingles, component_id."""
     sets = stored(shingle_sets(docs, n), "shingle_sets")
     classes = stored(
-        sets.where("size > 0").groupBy("set_key", "node").agg(
-            F.min("doc_id").alias("first_doc"), F.max("size").alias("size")), "classes")
+        sets.where("size > 0").groupBy("set_key", "node", "size", "outline").agg(F.min("doc_id").alias("first_doc")), "classes")
     groups = connected_components(_links(docs, classes, n, percent, block_shingles))
     grouped = classes.select("set_key", "node", "first_doc").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

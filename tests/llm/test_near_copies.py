@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 
 from eventmarts.llm.graph import connected_components
-from eventmarts.llm.overlap_join import keep_one_per_group, overlap_groups
+from eventmarts.llm.overlap_join import keep_one_per_group, overlap_groups, possible_links, shingle_sets
 
 
 def shingle_set(text, n):
@@ -61,6 +61,20 @@ def test_groups_survive_small_blocks(docs_of):
     assert found == brute_force(rows, 3, 90)
 
 
+def test_shared_passages_do_not_chain_documents(docs_of):
+    """Invented texts that each share half their words with the next one; every tenth also has a near copy."""
+    rng = random.Random(5)
+    passages = [[str(rng.random()) for _ in range(15)] for _ in range(401)]
+    rows = [(i, " ".join(passages[i] + passages[i + 1])) for i in range(400)]
+    rows += [(1000 + i, text + " end") for i, text in rows[::10]]
+    docs = docs_of(rows)
+    sets = shingle_sets(docs, 5)
+    doc_of = {r.node: r.doc_id for r in sets.collect()}
+    for block_sets in (10_000, 1):
+        links = possible_links(docs, sets, 5, 80, block_sets).collect()
+        assert {tuple(sorted((doc_of[r.a], doc_of[r.b]))) for r in links} == {(i, 1000 + i) for i in range(0, 400, 10)}
+
+
 def test_one_document_of_each_group_stays(docs_of):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(5, text), (5, text), (3, text + " more"), (9, "other words stand here today"), (None, None), (7, None), (8, "")]
