@@ -56,7 +56,7 @@ def merge_batch(batch: DataFrame, folder: str, batch_id: int, as_of_year: int =
     """
     spark = batch.sparkSession
     parts = checkpointed(new_parts(batch, folder))
-    batch = batch.join(parts, ["file_name", "landed_part"], "left_semi")
+    batch = batch.join(F.broadcast(parts), ["file_name", "landed_part"], "left_semi")  # a few names, many rows each
     files = parts.select("file_name").distinct().select(data_year_of("file_name").alias("data_year"), "file_name")
     newest = files.groupBy("data_year").agg(F.max("file_name").alias("file_name"))
     current = loaded_revisions(spark, folder).withColumnRenamed("file_name", "loaded")
