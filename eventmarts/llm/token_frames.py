@@ -77,9 +77,9 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Remember words that follow a space."""
-        words, others = self.words, []
+        words, others, space = self.words, [], chr(self.BYTE_LETTERS[32])
         for word in new:
             stem = word[:-1] if word[-1:] in self.marks else word
             if not stem.isalpha() or max(stem) >= "\u0250":
@@ -87,8 +87,8 @@ class Encoder:
                 continue
             ids = words.get(stem)
             if ids is None:
-                letters = (" " + stem).encode().decode("latin-1").translate(self.BYTE_LETTERS)
-                ids = words[stem] = np.array([t.id for t in self.model.tokenize(letters)], self.kind).tobytes()
+                letters = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.BYTE_LETTERS)
+                ids = words[stem] = np.array([t.id for t in self.model.tokenize(space + letters)], self.kind).tobytes()
             if stem is not word:
                 words[word] = ids + self.marks[word[-1]]
         words.update(zip(others, self._encode([" " + w for w in others])))
@@ -99,16 +99,16 @@ class Encoder:
             if not self.by_word:
                 yield self._encode([text])[0]
                 continue
-            if re.search(r" (?:\s|$)", text):
-                first, *rest = re.split(r" (?=\S)", text)
-            else:
-                first, *rest = text.split(" ")
             words = self.words
-            new = [w for w in set(rest) if w not in words]
+            first, *rest = text.split(" ")
+            new = set(rest).difference(words)
+            if new and any(not w or w[0].isspace() for w in new):  # such a space belongs to what is before it
+                first, *rest = re.split(r" (?=\S)", text)
+                new = set(rest).difference(words)
             if new:
                 if len(words) > self.most_words:
                     words.clear()
-                    new = list(set(rest))
+                    new = set(rest)
                 self._learn(new)
             yield b"".join([self._encode([first])[0], *map(words.__getitem__, rest)])
 
